@@ -31,7 +31,7 @@ from strata.operators.quality import (
     points_invalid,
     position_invalid,
 )
-from strata.plans.contracts import CONTRACTS, LINEAGE, SILVER_ORDER
+from strata.plans.contracts import CONTRACTS, SILVER_ORDER
 from strata.plans.landed import bronze_from_landed, read_landed
 
 CIRCUIT_REQUIRED = ["circuitId", "name", "location", "country"]
@@ -228,12 +228,3 @@ def silver_cleanse_all(spark: SparkSession, root: str, load_date=None) -> DataFr
         out = out.unionByName(p)
     return out
 
-
-__all__ = [
-    "LINEAGE",
-    "circuit_rules",
-    "laptime_rules",
-    "promote",
-    "result_rules",
-    "silver_table",
-]
