@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 NULL_TOKEN = "\\N"
 
 # First run of digits_digits_digits in a file name, read as year_month_day.
-_NAME_DATE_RE = r"(\d+)_(\d+)_(\d+)"
+_NAME_DATE_RE = r"(\d+)[_-](\d+)[_-](\d+)"
 
 # A lap or session time written M:SS.mmm, with one or more minute digits.
 _LAP_TIME_RE = r"^(\d+):(\d{2})\.(\d{3})$"
@@ -48,13 +48,9 @@ def name_date(c: str | Column) -> Column:
     mode).  ``-`` separators are read like ``_`` so that a folder such as
     ``date_part=2026-03-22`` yields its date too.
     """
-    text = F.regexp_replace(_col(c), "-", "_")
-    y = F.regexp_extract(text, _NAME_DATE_RE, 1)
-    m = F.regexp_extract(text, _NAME_DATE_RE, 2)
-    d = F.regexp_extract(text, _NAME_DATE_RE, 3)
-    well_formed = (F.length(y) == 4) & (F.length(m) <= 2) & (F.length(d) <= 2)
-    parsed = F.try_to_date(F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0")), "yyyy-MM-dd")
-    return F.when(well_formed, parsed)
+    run = F.regexp_extract(_col(c), _NAME_DATE_RE, 0)
+    well_formed = run.rlike(r"^\d{4}[_-]\d{1,2}[_-]\d{1,2}$")
+    return F.when(well_formed, F.try_to_date(F.translate(run, "-", "_"), "yyyy_M_d"))
 
 
 def full_name(first: str | Column, last: str | Column) -> Column:

@@ -29,14 +29,10 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
     reduced before the shuffle instead of being sorted whole in one task.
     """
     cols = df.columns
-    ordered = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in cols]
-    )
-    best = (
-        df.where(~any_null(keys))
-        .groupBy(*keys)
-        .agg(F.max(ordered).alias("_best"))
-    )
+    names = [f"_o{i}" for i in range(len(order))]
+    ranked = df.where(~any_null(keys)).select(*cols, *[o.alias(n) for o, n in zip(order, names)])
+    ordered = F.struct(*[F.col(n) for n in names], *[F.col(c) for c in cols])
+    best = ranked.groupBy(*keys).agg(F.max(ordered).alias("_best"))
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
 
 

@@ -10,14 +10,25 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The row count is measured (one small job) rather than assumed; a larger side
-    is returned unhinted so the planner keeps a shuffle join, which adaptive
-    execution can still split when keys are skewed.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | int | None = None
+) -> DataFrame:
+    """Hint ``df`` for broadcast when it provably has at most ``max_rows`` rows.
+
+    ``bound`` is an upper bound on ``df``'s rows: a number, or a source table
+    that ``df`` is derived from without multiplying rows (a filter, projection,
+    aggregate or de-duplication of it), whose count Parquet answers from file
+    footers.  Without a bound, ``df`` itself is counted (capped at
+    ``max_rows + 1``).  A larger side is returned unhinted so the planner keeps
+    a shuffle join, which adaptive execution can still split when keys are
+    skewed.
     """
-    n = df.limit(max_rows + 1).count()
+    if isinstance(bound, int):
+        n = bound
+    elif bound is not None:
+        n = bound.count()
+    else:
+        n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -41,6 +52,6 @@ def flag_missing(
     row is kept exactly once and is marked in a single pass over the child.
     """
     keys = key_set(parent, parent_column, "_pk").withColumn("_found", F.lit(True))
-    keys = broadcast_if_small(keys, max_broadcast_rows)
+    keys = broadcast_if_small(keys, max_broadcast_rows, bound=parent)
     joined = df.join(keys, df[column] == keys["_pk"], "left")
     return joined.withColumn(flag, F.col("_found").isNull()).drop("_pk", "_found")

@@ -144,37 +144,56 @@ def promote_drops(
     a violation or when it holds two different rows (over ``data_columns``) for
     one non-NULL key; a failing delivery changes nothing.  Returns the table
     afterwards, the per-rule report and the per-delivery verdicts.
+
+    Two passes over ``bronze``: the first evaluates every rule of every
+    delivery in one job and brings back one verdict row per delivery (file
+    metadata, not data); the second applies the passing deliveries, found by a
+    broadcast of that list, whose size is now known.
     """
+    spark = bronze.sparkSession
     drop_columns = list(drop_columns)
     data_columns = list(data_columns or bronze.columns)
     data = F.struct(*[F.col(c) for c in data_columns])
-    per_key = (
-        bronze.where(~any_null(keys))
-        .groupBy(*drop_columns, *keys)
+    keyed = bronze.where(~any_null(keys))
+    conflicts = (
+        keyed.groupBy(*drop_columns, *keys)
+        .agg((F.min(data) != F.max(data)).alias("_conflict"))
+        .groupBy(*drop_columns)
         .agg(
-            F.max(F.struct(*[F.col(c) for c in bronze.columns])).alias("_row"),
-            (F.min(data) != F.max(data)).alias("_conflict"),
+            F.lit("key_conflict").alias("rule"),
+            F.lit(len(rules) + 1).alias("rule_order"),
+            F.count_if("_conflict").cast("bigint").alias("violations"),
         )
     )
-    conflicts = per_key.groupBy(*drop_columns).agg(
-        F.lit("key_conflict").alias("rule"),
-        F.lit(len(rules) + 1).alias("rule_order"),
-        F.count_if("_conflict").cast("bigint").alias("violations"),
+    report_rows = rule_counts(bronze, drop_columns, rules).unionByName(conflicts).collect()
+    report = spark.createDataFrame(report_rows, rule_counts_schema(bronze, drop_columns))
+
+    verdicts: dict[tuple, list[int]] = {}
+    for r in report_rows:
+        tally = verdicts.setdefault(tuple(r[c] for c in drop_columns), [0, 0])
+        if r["rule"] == "rows":
+            tally[0] += r["violations"]
+        else:
+            tally[1] += r["violations"]
+    drop_schema = T.StructType(
+        [bronze.schema[c] for c in drop_columns]
+        + [
+            T.StructField("rows", T.LongType()),
+            T.StructField("violations", T.LongType()),
+            T.StructField("passed", T.BooleanType()),
+        ]
     )
-    report = rule_counts(bronze, drop_columns, rules).unionByName(conflicts)
-    drops = report.groupBy(*drop_columns).agg(
-        F.sum(F.when(F.col("rule") == "rows", F.col("violations"))).alias("rows"),
-        F.sum(F.when(F.col("rule") != "rows", F.col("violations")).otherwise(0)).alias("violations"),
-    ).withColumn("passed", F.col("violations") == 0)
-    passing = broadcast_if_small(drops.where("passed").select(*drop_columns))
-
-    chosen = per_key.join(passing, _null_safe_on(per_key, passing, drop_columns), "left_semi")
-    chosen_rows = chosen.select(F.col("_row.*"))
-    null_rows = bronze.where(any_null(keys)).join(
-        passing, _null_safe_on(bronze, passing, drop_columns), "left_semi"
+    drops = spark.createDataFrame(
+        [(*k, rows, bad, bad == 0) for k, (rows, bad) in sorted(verdicts.items(), key=lambda kv: str(kv[0]))],
+        drop_schema,
     )
+    passing_keys = [k for k, (_, bad) in verdicts.items() if bad == 0]
+    passing = spark.createDataFrame(passing_keys, T.StructType([bronze.schema[c] for c in drop_columns]))
+    passing = broadcast_if_small(passing, bound=len(passing_keys))
+
+    chosen = bronze.join(passing, _null_safe_on(bronze, passing, drop_columns), "left_semi")
     table = apply_drops(
-        chosen_rows.unionByName(null_rows),
+        chosen,
         keys,
         drop_columns,
         current=current,
@@ -183,6 +202,17 @@ def promote_drops(
     return Promotion(table=table, report=report.where(F.col("rule") != "rows"), drops=drops)
 
 
+def rule_counts_schema(df: DataFrame, group: Sequence[str]) -> T.StructType:
+    return T.StructType(
+        [df.schema[c] for c in group]
+        + [
+            T.StructField("rule", T.StringType()),
+            T.StructField("rule_order", T.IntegerType()),
+            T.StructField("violations", T.LongType()),
+        ]
+    )
+
+
 def raise_on_failures(promotion: Promotion, drop_columns: Sequence[str] = ("date_part", "input_file_name")) -> None:
     """Raise :class:`DropRejected` naming every failed rule of every failed delivery."""
     failed = (

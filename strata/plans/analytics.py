@@ -36,7 +36,8 @@ def latest_row_per_key(spark: SparkSession, root: str) -> DataFrame:
 def _results_with_races(spark: SparkSession, root: str) -> DataFrame:
     races = current(spark, root, "race").where(F.col("year").isNotNull())
     races = races.select("raceId", "year", "date", "round")
-    return current(spark, root, "results").join(broadcast_if_small(races), "raceId")
+    races = broadcast_if_small(races, bound=read_landed(spark, root, "race"))
+    return current(spark, root, "results").join(races, "raceId")
 
 
 def _rank_by_points(df: DataFrame, season: str = "year") -> DataFrame:

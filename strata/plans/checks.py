@@ -154,7 +154,8 @@ def race_chronology_violations(spark: SparkSession, root: str) -> DataFrame:
 def race_circuit_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Current races whose circuit is NULL or missing from the circuits table."""
     races = current(spark, root, "race")
-    circuits = broadcast_if_small(key_set(read_landed(spark, root, "circuits"), "circuitId"))
+    parents = read_landed(spark, root, "circuits")
+    circuits = broadcast_if_small(key_set(parents, "circuitId"), bound=parents)
     return races.join(circuits, "circuitId", "left_anti").select("raceId", "circuitId")
 
 
@@ -214,7 +215,9 @@ def official_scoring_check(spark: SparkSession, root: str) -> DataFrame:
     """
     scale = F.array(*[F.lit(float(p)) for p in (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)])
     results = current(spark, root, "results")
-    races = broadcast_if_small(current(spark, root, "race").select("raceId", "year"))
+    races = broadcast_if_small(
+        current(spark, root, "race").select("raceId", "year"), bound=read_landed(spark, root, "race")
+    )
     rows = results.join(races, "raceId")
     pos = F.col("position")
     base = F.when(pos.between(1, 10), F.element_at(scale, pos)).otherwise(F.lit(0.0))
