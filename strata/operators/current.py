@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import name_date
@@ -17,6 +17,23 @@ def any_null(columns: Sequence[str]) -> Column:
     return cond
 
 
+def spread_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` when it is read from fewer files than cores.
+
+    On a cluster the input has far more files than cores, and operators on
+    ``keys`` reduce map-side before their shuffle (which also absorbs hot
+    keys).  When the input is only a few large files, that map-side work would
+    run on a few cores; shuffling by the keys first spreads it, and every
+    following operator on those keys (or a superset of them) reuses the
+    partitioning without another exchange.  The file count comes from the
+    file index alone; nothing is executed to decide.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= cores:
+        return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Per key, the row with the greatest ``order`` values, then greatest columns.
 
@@ -24,16 +41,19 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
     order (texts by code point, NULL lowest), so the result is deterministic and
     exact repeats collapse.  Rows with a NULL key part are dropped.
 
-    Implemented as ``max(struct(order..., row...))`` per key: an aggregate with a
-    map-side partial step, so a key spread over many files or a hot key is
-    reduced before the shuffle instead of being sorted whole in one task.
+    Implemented as ``row_number() = 1`` over the key: Spark turns the filter
+    into a per-key group limit that also runs map-side before the shuffle, so
+    a key spread over many files, or a hot key, reaches the exchange as one row
+    per task.
     """
     cols = df.columns
     names = [f"_o{i}" for i in range(len(order))]
-    ranked = df.where(~any_null(keys)).select(*cols, *[o.alias(n) for o, n in zip(order, names)])
-    ordered = F.struct(*[F.col(n) for n in names], *[F.col(c) for c in cols])
-    best = ranked.groupBy(*keys).agg(F.max(ordered).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
+    ranked = spread_by_keys(df.where(~any_null(keys)), keys)
+    ranked = ranked.select(*cols, *[o.alias(n) for o, n in zip(order, names)])
+    w = Window.partitionBy(*keys).orderBy(
+        *[F.col(n).desc_nulls_last() for n in names], *[F.col(c).desc_nulls_last() for c in cols]
+    )
+    return ranked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], file_column: str | None = "src_file") -> DataFrame:

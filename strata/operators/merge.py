@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.current import any_null
-from strata.operators.joins import broadcast_if_small
-from strata.operators.quality import Rule, rule_counts
+from strata.operators.current import any_null, latest_by
+from strata.operators.quality import Rule, key_counts, rule_counts
 
 KEY_SUFFIXES = ("Id", "ID", "Key", "Code")
 
@@ -60,14 +59,9 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
 
 def key_conflicts(source: DataFrame, keys: Sequence[str], data_columns: Sequence[str] | None = None) -> DataFrame:
     """Non-NULL keys that hold two different rows in ``source`` (exact repeats are fine)."""
-    data = F.struct(*[F.col(c) for c in (data_columns or source.columns)])
-    return (
-        source.where(~any_null(keys))
-        .groupBy(*keys)
-        .agg((F.min(data) != F.max(data)).alias("_conflict"))
-        .where("_conflict")
-        .drop("_conflict")
-    )
+    cols = list(data_columns or source.columns)
+    distinct_rows = source.where(~any_null(keys)).select(*dict.fromkeys([*keys, *cols])).distinct()
+    return key_counts(distinct_rows, keys).where(F.col("_n") > 1).select(*keys)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,34 +93,31 @@ def apply_drops(
     keys: Sequence[str],
     order: Sequence[str],
     current: DataFrame | None = None,
-    replaced: DataFrame | None = None,
+    replaced: Column | None = None,
 ) -> DataFrame:
     """Upsert every delivery in ``rows`` oldest first (by ``order``), onto ``current``.
 
     Per non-NULL key the row of the latest delivery wins (rows in ``current``
     count as older than any delivery); rows with a NULL key part never match
     and are all kept, exact repeats within a delivery once.  Rows of ``current``
-    with a NULL key that came from a delivery in ``replaced`` (same ``order``
-    values) are dropped, so re-applying a delivery is idempotent.
+    with a NULL key for which the predicate ``replaced`` holds (they came from
+    a delivery being applied again) are dropped, so re-applying a delivery is
+    idempotent.
     """
     cols = rows.columns
     order = list(order)
-    seq_new = F.struct(F.lit(1).alias("_src"), *[F.col(c) for c in order])
-    keyed = rows.where(~any_null(keys)).select(*keys, seq_new.alias("_seq"), F.struct(*cols).alias("_row"))
+    keyed = rows.where(~any_null(keys)).withColumn("_src", F.lit(1))
     nulls = rows.where(any_null(keys)).distinct()
     if current is not None:
         current = current.select(*cols)
-        types = {f.name: f.dataType for f in rows.schema.fields}
-        seq_old = F.struct(F.lit(0).alias("_src"), *[F.lit(None).cast(types[c]).alias(c) for c in order])
-        keyed = keyed.unionByName(
-            current.where(~any_null(keys)).select(*keys, seq_old.alias("_seq"), F.struct(*cols).alias("_row"))
-        )
+        keyed = keyed.unionByName(current.where(~any_null(keys)).withColumn("_src", F.lit(0)))
         old_nulls = current.where(any_null(keys))
         if replaced is not None:
-            old_nulls = old_nulls.join(replaced, _null_safe_on(old_nulls, replaced, order), "left_anti")
+            old_nulls = old_nulls.where(~F.coalesce(replaced, F.lit(False)))
         nulls = old_nulls.unionByName(nulls)
-    latest = keyed.groupBy(*keys).agg(F.max(F.struct("_seq", "_row")).alias("_best"))
-    return latest.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols]).unionByName(nulls)
+    seq = [F.col("_src"), *[F.col(c) for c in order]]
+    latest = latest_by(keyed, keys, seq).drop("_src")
+    return latest.select(*cols).unionByName(nulls)
 
 
 def promote_drops(
@@ -153,16 +144,20 @@ def promote_drops(
     spark = bronze.sparkSession
     drop_columns = list(drop_columns)
     data_columns = list(data_columns or bronze.columns)
-    data = F.struct(*[F.col(c) for c in data_columns])
-    keyed = bronze.where(~any_null(keys))
+    # Distinct (delivery, row) pairs, then keys holding more than one of them:
+    # hash aggregates that combine map-side, exact for any column types.
+    distinct_rows = (
+        bronze.where(~any_null(keys))
+        .select(*drop_columns, *[c for c in data_columns if c not in drop_columns])
+        .distinct()
+    )
     conflicts = (
-        keyed.groupBy(*drop_columns, *keys)
-        .agg((F.min(data) != F.max(data)).alias("_conflict"))
+        key_counts(distinct_rows, [*drop_columns, *keys])
         .groupBy(*drop_columns)
         .agg(
             F.lit("key_conflict").alias("rule"),
             F.lit(len(rules) + 1).alias("rule_order"),
-            F.count_if("_conflict").cast("bigint").alias("violations"),
+            F.count_if(F.col("_n") > 1).cast("bigint").alias("violations"),
         )
     )
     report_rows = rule_counts(bronze, drop_columns, rules).unionByName(conflicts).collect()
@@ -188,20 +183,42 @@ def promote_drops(
         drop_schema,
     )
     passing_keys = [k for k, (_, bad) in verdicts.items() if bad == 0]
-    passing = spark.createDataFrame(passing_keys, T.StructType([bronze.schema[c] for c in drop_columns]))
-    passing = broadcast_if_small(passing, bound=len(passing_keys))
-
-    chosen = bronze.join(passing, _null_safe_on(bronze, passing, drop_columns), "left_semi")
+    is_passing = delivery_in(bronze, drop_columns, passing_keys)
     table = apply_drops(
-        chosen,
+        bronze.where(is_passing),
         keys,
         drop_columns,
         current=current,
-        replaced=passing if current is not None else None,
+        replaced=is_passing if current is not None else None,
     )
     return Promotion(table=table, report=report.where(F.col("rule") != "rows"), drops=drops)
 
 
+def delivery_in(df: DataFrame, drop_columns: Sequence[str], deliveries: list[tuple]) -> Column:
+    """Predicate: the row belongs to one of ``deliveries`` (values of ``drop_columns``).
+
+    A literal set test (a hash set once the list is long), plus a filter on
+    ``date_part`` alone when it is a delivery column, so a table partitioned by
+    date reads only the partitions of those deliveries.
+    """
+    if not deliveries:
+        return F.lit(False)
+    types = {c: df.schema[c].dataType for c in drop_columns}
+    ident = F.struct(*[F.col(c) for c in drop_columns])
+    values = [
+        F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(drop_columns, d)]) for d in deliveries
+    ]
+    cond = ident.isin(*values)
+    if "date_part" in drop_columns:
+        i = list(drop_columns).index("date_part")
+        dates = sorted({d[i] for d in deliveries if d[i] is not None})
+        date_ok = F.col("date_part").isin(*[F.lit(x) for x in dates]) if dates else F.lit(False)
+        if any(d[i] is None for d in deliveries):
+            date_ok = date_ok | F.col("date_part").isNull()
+        cond = date_ok & cond
+    return cond
+
+
 def rule_counts_schema(df: DataFrame, group: Sequence[str]) -> T.StructType:
     return T.StructType(
         [df.schema[c] for c in group]

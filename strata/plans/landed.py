@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import name_date, utc_date
 from strata.functions.json import flatten_json
+from strata.operators.joins import broadcast_if_small
 from strata.operators.lineage import with_lineage
 from strata.plans.contracts import CONTRACTS, TEAM_ELEMENT, TEAMS
 
@@ -48,9 +49,29 @@ def bronze_from_landed(
     if table == "qualifying":
         d = F.lit(None).cast("date") if load_date is None else F.lit(str(load_date)).cast("date")
         return with_lineage(raw.select(*data), F.lit("qualifying"), d, load_ts)
-    src = F.col("src_file")
-    label = base_name(src) if table == "constructor" else src
-    return with_lineage(raw.select(*data, src), label, name_date(src), load_ts).drop("src_file")
+    return with_lineage(
+        with_file_lineage(raw.select(*data, "src_file"), folder_label=table == "constructor"),
+        F.col("_label"),
+        F.col("_date"),
+        load_ts,
+    ).drop("src_file", "_label", "_date")
+
+
+def with_file_lineage(raw: DataFrame, column: str = "src_file", folder_label: bool = False) -> DataFrame:
+    """Add ``_label`` and ``_date`` for each row's landing file.
+
+    Both are functions of the file name alone, so they are computed once per
+    distinct file (a few thousand at most, counted before broadcasting) and
+    joined back, rather than running the name parser on every row.
+    """
+    src = F.col(column)
+    files = raw.select(column).distinct().select(
+        column,
+        (base_name(src) if folder_label else src).alias("_label"),
+        name_date(src).alias("_date"),
+    )
+    files = broadcast_if_small(files)
+    return raw.join(files, raw[column].eqNullSafe(files[column])).drop(files[column])
 
 
 def teams_flat(responses: DataFrame) -> DataFrame:
