@@ -226,3 +226,14 @@ def test_schema_check_refuses(spark, ddl):
 
 def test_file_counts():
     assert [file_count_for_rows(n) for n in (100_000, 100_001, 1_000_001, 10_000_001)] == [1, 3, 5, 6]
+
+
+def test_union_by_name_aligns_columns_and_handles_no_frames(spark):
+    from strata.operators.union import union_by_name
+
+    schema = spark.createDataFrame([], "a bigint, b string").schema
+    one = spark.createDataFrame([("x", 1)], "b string, a int")
+    two = spark.createDataFrame([(2, "y")], "a bigint, b string")
+    got = union_by_name(spark, [one, two], schema)
+    assert got.schema == schema and sorted(map(tuple, got.collect())) == [(1, "x"), (2, "y")]
+    assert union_by_name(spark, [], schema).count() == 0
