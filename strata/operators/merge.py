@@ -25,10 +25,6 @@ from strata.operators.quality import Rule, key_counts, rule_counts
 KEY_SUFFIXES = ("Id", "ID", "Key", "Code")
 
 
-class MergeKeyError(ValueError):
-    """No merge key could be inferred for a table."""
-
-
 class DropRejected(ValueError):
     """A delivery failed its checks; the message lists every failed rule."""
 
@@ -50,13 +46,6 @@ def infer_merge_keys(columns: Sequence[str], prefix_keys: dict[str, list[str]])
     return prefix_keys.get(first.split("_", 1)[0].lower())
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def key_conflicts(source: DataFrame, keys: Sequence[str], data_columns: Sequence[str] | None = None) -> DataFrame:
     """Non-NULL keys that hold two different rows in ``source`` (exact repeats are fine)."""
     cols = list(data_columns or source.columns)
@@ -244,12 +233,3 @@ def raise_on_failures(promotion: Promotion, drop_columns: Sequence[str] = ("date
             for r in failed
         ]
         raise DropRejected("deliveries refused:\n" + "\n".join(lines))
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    """An empty DataFrame with ``df``'s schema."""
-    return df.sparkSession.createDataFrame([], df.schema)
-
-
-def typed_empty(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

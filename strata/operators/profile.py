@@ -1,10 +1,11 @@
 """Column profiles: null, distinct and token counts for every column of a table.
 
-Each profile is a single aggregate per table (one scan), returned in long form
-with one row per column.  Distinct counts are exact; Spark evaluates several
-``count(DISTINCT ...)`` in one aggregate by expanding each row once per
-column and combining map-side, so a frequent value never reaches one task
-in bulk.
+Profiles are returned in long form, one row per column.  Distinct counts are
+exact and computed one column at a time: each aggregate reads a single column
+of the columnar file (so all of them together read the table once), combines
+values map-side before its shuffle (a frequent value never reaches one task in
+bulk), and avoids expanding every row once per column as a multi-column
+``count(DISTINCT ...)`` would.
 """
 
 from __future__ import annotations
@@ -41,12 +42,19 @@ def column_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None
     different value.  Texts compare exactly (case and white space count).
     """
     cols = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_distinct_values_{i}"))
-    wide = df.agg(*aggs)
-    out = _long_form(wide, table_name, cols, ["nulls", "distinct_values"])
+    parts = [
+        df.select(F.col(c).alias("_v")).agg(
+            F.lit(table_name).alias("table_name"),
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("_v").isNull()).alias("nulls"),
+            F.count_distinct(F.col("_v")).alias("distinct_values"),
+        )
+        for c in cols
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out.withColumn(
         "is_candidate", (F.col("nulls") == 0) & (F.col("distinct_values") == F.col("rows"))
     )

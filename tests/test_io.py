@@ -174,3 +174,33 @@ def test_lineage_columns_come_last(spark):
     out = with_lineage(df, F.lit("f.csv"), F.lit(dt.date(2026, 1, 4)))
     assert out.columns == ["k", "input_file_name", "date_part", "load_timestamp"]
     assert out.schema["date_part"].dataType == T.DateType()
+
+
+def test_audit_columns_from_path_date_and_source(spark, workdir):
+    from strata.operators.lineage import audit_from_path, audit_with_date, audit_with_source
+
+    _write(f"{workdir}/land/race_2026_03_22.csv", "raceId\n5\n")
+    df = spark.read.option("header", True).csv(f"{workdir}/land")
+    row = audit_from_path(df).first()
+    assert (row["input_file_name"], row["date_part"]) == ("race_2026_03_22.csv", dt.date(2026, 3, 22))
+    assert audit_with_date(df, "2026-04-01").first()["date_part"] == dt.date(2026, 4, 1)
+    src = audit_with_source(df, None, "qualifying").first()
+    assert (src["input_file_name"], src["date_part"]) == ("qualifying", None)
+
+
+def test_write_checked_refuses_and_writes_nothing(spark, workdir):
+    import pytest
+
+    from strata.sinks.tables import SchemaMismatch, append_partitioned, write_checked
+
+    contract = spark.createDataFrame([], "k bigint").schema
+    bad = spark.createDataFrame([(1, dt.date(2026, 1, 1))], "k int, date_part date")
+    with pytest.raises(SchemaMismatch):
+        write_checked(bad, f"{workdir}/checked", contract)
+    assert not os.path.exists(f"{workdir}/checked")
+    good = spark.createDataFrame([(1, dt.date(2026, 1, 1))], "k bigint, date_part date")
+    write_checked(good, f"{workdir}/checked", contract)
+    append_partitioned(good, f"{workdir}/checked")
+    from strata.sources.tables import scan_table
+
+    assert scan_table(spark, f"{workdir}/checked").count() == 2
