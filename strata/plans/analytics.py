@@ -171,3 +171,52 @@ def lap_time_text_mismatch(spark: SparkSession, root: str) -> DataFrame:
         & F.col("milliseconds").isNotNull()
         & (F.col("parsed_ms") != F.col("milliseconds"))
     ).select("raceId", "driverId", "lap", "time", "milliseconds", "parsed_ms", "src_file")
+
+
+def driver_career_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per driver over current results of dated seasons: seasons, races, wins,
+    podiums, points (NULL as 0), first and last season and best finishing position."""
+    rows = _results_with_races(spark, root).where(F.col("driverId").isNotNull())
+    return rows.groupBy("driverId").agg(
+        F.count_distinct("year").alias("seasons"),
+        F.count_distinct("raceId").alias("races"),
+        F.count_if(F.col("position") == 1).alias("wins"),
+        F.count_if(F.col("position").between(1, 3)).alias("podiums"),
+        F.sum(F.coalesce(F.col("points"), F.lit(0.0))).alias("points"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.min("position").alias("best_position"),
+    )
+
+
+def grid_to_finish_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Places gained from the grid slot to the classification, per driver and season.
+
+    Only starts from a real grid slot (grid >= 1) with a classification order
+    count; a pit-lane start (grid 0) has no reference slot.  ``mean_gain`` and
+    ``best_gain`` are grid minus positionOrder (positive means places won).
+    """
+    rows = _results_with_races(spark, root).where(
+        F.col("driverId").isNotNull() & (F.col("grid") >= 1) & F.col("positionOrder").isNotNull()
+    )
+    gain = F.col("grid") - F.col("positionOrder")
+    return rows.groupBy("year", "driverId").agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.avg(gain).alias("mean_gain"),
+        F.max(gain).alias("best_gain"),
+    )
+
+
+def fastest_lap_by_race(spark: SparkSession, root: str) -> DataFrame:
+    """Per race, the fastest timed lap over current lap rows, who set it and on which lap.
+
+    Ties go to the smallest driverId, then the earliest lap.
+    """
+    laps = current(spark, root, "laptimes").where(F.col("milliseconds").isNotNull())
+    best = F.struct(F.col("milliseconds"), F.col("driverId"), F.col("lap"))
+    return laps.groupBy("raceId").agg(F.min(best).alias("_b")).select(
+        "raceId",
+        F.col("_b.milliseconds").alias("fastest_ms"),
+        F.col("_b.driverId").alias("driverId"),
+        F.col("_b.lap").alias("lap"),
+    )
