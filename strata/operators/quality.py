@@ -150,14 +150,31 @@ def _sequence_groups(df: DataFrame, partition: Sequence[str], column: str) -> Da
     return counts.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1)
 
 
+# Places of one repeated value are expanded in chunks of this many rows, so a
+# value repeated millions of times is expanded by many tasks, not one.
+PLACE_CHUNK = 100_000
+
+
 def sequence_violation_rows(df: DataFrame, partition: Sequence[str], column: str) -> DataFrame:
-    """One row per violating row: the partition, ``column`` and ``expected_<column>``."""
+    """One row per violating row: the partition, ``column`` and ``expected_<column>``.
+
+    Rows sharing a value are interchangeable, so each distinct value carries
+    its row count and first place; its places are re-created by expanding
+    bounded chunks, spread over tasks before the expansion.
+    """
     groups = _sequence_groups(df, partition, column).where(F.col(column).isNotNull())
-    places = groups.select(
+    last = F.col("_start") + F.col("_n") - 1
+    chunks = groups.select(
         *partition,
         column,
-        F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_n") - 1)).alias("_place"),
+        "_start",
+        last.alias("_last"),
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / PLACE_CHUNK).cast("long"))).alias("_chunk"),
     )
+    chunks = chunks.repartition(*partition, column, "_chunk")
+    lo = F.col("_start") + F.col("_chunk") * PLACE_CHUNK
+    hi = F.least(lo + PLACE_CHUNK - 1, F.col("_last"))
+    places = chunks.select(*partition, column, F.explode(F.sequence(lo, hi)).alias("_place"))
     return places.where(F.col("_place") != F.col(column)).select(
         *partition, column, F.col("_place").cast("int").alias(f"expected_{column}")
     )
