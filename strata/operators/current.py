@@ -34,13 +34,18 @@ def spread_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def latest_by(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], tie_break: bool = True
+) -> DataFrame:
     """Per key, the row with the greatest ``order`` values, then greatest columns.
 
     Ties on ``order`` go to the row that is greatest column by column in table
     order (texts by code point, NULL lowest), so the result is deterministic and
     exact repeats collapse.  Rows with a NULL key part are dropped.
 
+    ``tie_break=False`` skips the column-by-column rule when the caller knows
+    that rows tied on ``order`` are identical (any one of them will do).
+
     Implemented as ``row_number() = 1`` over the key: Spark turns the filter
     into a per-key group limit that also runs map-side before the shuffle, so
     a key spread over many files, or a hot key, reaches the exchange as one row
@@ -50,9 +55,8 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
     names = [f"_o{i}" for i in range(len(order))]
     ranked = spread_by_keys(df.where(~any_null(keys)), keys)
     ranked = ranked.select(*cols, *[o.alias(n) for o, n in zip(order, names)])
-    w = Window.partitionBy(*keys).orderBy(
-        *[F.col(n).desc_nulls_last() for n in names], *[F.col(c).desc_nulls_last() for c in cols]
-    )
+    ties = [F.col(c).desc_nulls_last() for c in cols] if tie_break else []
+    w = Window.partitionBy(*keys).orderBy(*[F.col(n).desc_nulls_last() for n in names], *ties)
     return ranked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 

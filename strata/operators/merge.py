@@ -105,7 +105,9 @@ def apply_drops(
             old_nulls = old_nulls.where(~F.coalesce(replaced, F.lit(False)))
         nulls = old_nulls.unionByName(nulls)
     seq = [F.col("_src"), *[F.col(c) for c in order]]
-    latest = latest_by(keyed, keys, seq).drop("_src")
+    # Within one delivery a key holds only identical rows (others are refused),
+    # so the delivery order alone decides and no column tie-break is needed.
+    latest = latest_by(keyed, keys, seq, tie_break=False).drop("_src")
     return latest.select(*cols).unionByName(nulls)
 
 

@@ -61,14 +61,21 @@ def with_file_lineage(raw: DataFrame, column: str = "src_file", folder_label: bo
     """Add ``_label`` and ``_date`` for each row's landing file.
 
     Both are functions of the file name alone, so they are computed once per
-    distinct file (a few thousand at most, counted before broadcasting) and
-    joined back, rather than running the name parser on every row.
+    distinct file and joined back, rather than running the name parser on
+    every row.  The per-file table (one row per landing file) is checkpointed
+    to the shared checkpoint folder: its size is then known before it is
+    broadcast, and filters on lineage are not pushed back into the row scan.
     """
     src = F.col(column)
-    files = raw.select(column).distinct().select(
-        column,
-        (base_name(src) if folder_label else src).alias("_label"),
-        name_date(src).alias("_date"),
+    files = (
+        raw.select(column)
+        .distinct()
+        .select(
+            column,
+            (base_name(src) if folder_label else src).alias("_label"),
+            name_date(src).alias("_date"),
+        )
+        .checkpoint(eager=True)
     )
     files = broadcast_if_small(files)
     return raw.join(files, raw[column].eqNullSafe(files[column])).drop(files[column])
