@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import name_date
+from strata.operators.joins import broadcast_if_small
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -60,13 +61,40 @@ def latest_by(
     return ranked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
+def has_checkpoint_dir(spark) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    return bool(
+        spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    )
+
+
+def per_file(df: DataFrame, column: str, **attributes: Column) -> DataFrame:
+    """Add columns that depend on the file name ``column`` alone, computed once per file.
+
+    The distinct file names (one row per landing file) are checkpointed to the
+    shared checkpoint folder with their attributes and broadcast-joined back:
+    the name is parsed once per file instead of once per row, the broadcast
+    size is known, and filters on the attributes are not pushed back into the
+    row scan.  Without a checkpoint folder the per-file table is recomputed
+    where it is used, with the same result.
+    """
+    files = df.select(column).distinct().select(
+        column, *[expr.alias(name) for name, expr in attributes.items()]
+    )
+    if has_checkpoint_dir(df.sparkSession):
+        files = files.checkpoint(eager=True)
+    files = broadcast_if_small(files)
+    return df.join(files, df[column].eqNullSafe(files[column])).drop(files[column])
+
+
 def latest_rows(df: DataFrame, keys: Sequence[str], file_column: str | None = "src_file") -> DataFrame:
     """Current rows: per key, the row of the file with the latest name date.
 
     Files are ordered by the date in their name, then by name; without a file
     column only the column-by-column tie rule applies.
     """
-    order: list[Column] = []
-    if file_column is not None:
-        order = [name_date(F.col(file_column)), F.col(file_column)]
-    return latest_by(df, keys, order)
+    if file_column is None:
+        return latest_by(df, keys, [])
+    cols = df.columns
+    dated = per_file(df, file_column, _file_date=name_date(F.col(file_column)))
+    return latest_by(dated, keys, [F.col("_file_date"), F.col(file_column)]).select(*cols)

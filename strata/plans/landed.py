@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import name_date, utc_date
 from strata.functions.json import flatten_json
-from strata.operators.joins import broadcast_if_small
+from strata.operators.current import per_file
 from strata.operators.lineage import with_lineage
 from strata.plans.contracts import CONTRACTS, TEAM_ELEMENT, TEAMS
 
@@ -58,27 +58,10 @@ def bronze_from_landed(
 
 
 def with_file_lineage(raw: DataFrame, column: str = "src_file", folder_label: bool = False) -> DataFrame:
-    """Add ``_label`` and ``_date`` for each row's landing file.
-
-    Both are functions of the file name alone, so they are computed once per
-    distinct file and joined back, rather than running the name parser on
-    every row.  The per-file table (one row per landing file) is checkpointed
-    to the shared checkpoint folder: its size is then known before it is
-    broadcast, and filters on lineage are not pushed back into the row scan.
-    """
+    """Add ``_label`` and ``_date`` for each row's landing file, computed once per file."""
     src = F.col(column)
-    files = (
-        raw.select(column)
-        .distinct()
-        .select(
-            column,
-            (base_name(src) if folder_label else src).alias("_label"),
-            name_date(src).alias("_date"),
-        )
-        .checkpoint(eager=True)
-    )
-    files = broadcast_if_small(files)
-    return raw.join(files, raw[column].eqNullSafe(files[column])).drop(files[column])
+    label = base_name(src) if folder_label else src
+    return per_file(raw, column, _label=label, _date=name_date(src))
 
 
 def teams_flat(responses: DataFrame) -> DataFrame:
