@@ -204,3 +204,39 @@ def test_write_checked_refuses_and_writes_nothing(spark, workdir):
     from strata.sources.tables import scan_table
 
     assert scan_table(spark, f"{workdir}/checked").count() == 2
+
+
+def test_landing_schema_report_lists_differences(spark, workdir):
+    from strata.plans.landing_check import landing_schema_report
+
+    land = f"{workdir}/landing"
+    cols = CONTRACTS["race"].columns
+    good = ",".join(cols) + "\n1,2020,1,3,Race,2020-05-01,\\N,https://r.example/1\n"
+    swapped = ",".join([cols[1], cols[0], *cols[2:]]) + "\n2020,2,1,3,Race,2020-05-08,\\N,u\n"
+    bad_value = ",".join(cols) + "\n3,twenty,1,3,Race,2020-05-15,\\N,u\n"
+    _write(f"{land}/race/race_2020_05_01.csv", good)
+    _write(f"{land}/race/race_2020_05_08.csv", swapped)
+    _write(f"{land}/race/race_2020_05_15.csv", bad_value)
+    rows = landing_schema_report(spark, land, ["race"]).collect()
+    got = sorted((r["file_name"], r["column_position"], r["issue"], r["bad_values"]) for r in rows)
+    assert got == [
+        ("race_2020_05_08.csv", 1, "name differs", None),
+        ("race_2020_05_08.csv", 2, "name differs", None),
+        ("race_2020_05_15.csv", 2, "values do not parse as the contract type", 1),
+    ]
+
+
+def test_csv_loader_refuses_drifted_header_and_keeps_old_partition(spark, workdir):
+    import pytest
+
+    from strata.plans.bronze import load_csv_drop, read_bronze
+    from strata.sinks.tables import SchemaMismatch
+
+    cols = CONTRACTS["race"].columns
+    land, bronze = f"{workdir}/race", f"{workdir}/bronze"
+    _write(f"{land}/race_2020_05_01.csv", ",".join(cols) + "\n1,2020,1,3,Race,2020-05-01,\\N,u\n")
+    load_csv_drop(spark, "race", land, bronze)
+    _write(f"{land}/race_2020_05_08.csv", ",".join([c.upper() for c in cols]) + "\n2,2020,2,3,R,2020-05-08,\\N,u\n")
+    with pytest.raises(SchemaMismatch):
+        load_csv_drop(spark, "race", land, bronze)
+    assert [r["raceId"] for r in read_bronze(spark, bronze, "race").collect()] == [1]
