@@ -36,7 +36,11 @@ def spread_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def latest_by(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], tie_break: bool = True
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    tie_break: bool = True,
+    cluster: Sequence[str] | None = None,
 ) -> DataFrame:
     """Per key, the row with the greatest ``order`` values, then greatest columns.
 
@@ -46,6 +50,9 @@ def latest_by(
 
     ``tie_break=False`` skips the column-by-column rule when the caller knows
     that rows tied on ``order`` are identical (any one of them will do).
+    ``cluster`` (a prefix of ``keys``) is the partitioning used when a small
+    input is spread first, so a following aggregate on that prefix needs no
+    further exchange.
 
     Implemented as ``row_number() = 1`` over the key: Spark turns the filter
     into a per-key group limit that also runs map-side before the shuffle, so
@@ -54,7 +61,7 @@ def latest_by(
     """
     cols = df.columns
     names = [f"_o{i}" for i in range(len(order))]
-    ranked = spread_by_keys(df.where(~any_null(keys)), keys)
+    ranked = spread_by_keys(df.where(~any_null(keys)), list(cluster or keys))
     ranked = ranked.select(*cols, *[o.alias(n) for o, n in zip(order, names)])
     ties = [F.col(c).desc_nulls_last() for c in cols] if tie_break else []
     w = Window.partitionBy(*keys).orderBy(*[F.col(n).desc_nulls_last() for n in names], *ties)
@@ -87,14 +94,20 @@ def per_file(df: DataFrame, column: str, **attributes: Column) -> DataFrame:
     return df.join(files, df[column].eqNullSafe(files[column])).drop(files[column])
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str], file_column: str | None = "src_file") -> DataFrame:
+def latest_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    file_column: str | None = "src_file",
+    cluster: Sequence[str] | None = None,
+) -> DataFrame:
     """Current rows: per key, the row of the file with the latest name date.
 
     Files are ordered by the date in their name, then by name; without a file
-    column only the column-by-column tie rule applies.
+    column only the column-by-column tie rule applies.  ``cluster`` is passed
+    to :func:`latest_by`.
     """
     if file_column is None:
-        return latest_by(df, keys, [])
+        return latest_by(df, keys, [], cluster=cluster)
     cols = df.columns
     dated = per_file(df, file_column, _file_date=name_date(F.col(file_column)))
-    return latest_by(dated, keys, [F.col("_file_date"), F.col(file_column)]).select(*cols)
+    return latest_by(dated, keys, [F.col("_file_date"), F.col(file_column)], cluster=cluster).select(*cols)

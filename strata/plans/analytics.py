@@ -19,13 +19,16 @@ from strata.plans.contracts import CONTRACTS
 from strata.plans.landed import read_landed
 
 
-def current(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Current rows of a landed table under its intended key."""
+def current(spark: SparkSession, root: str, table: str, cluster: list[str] | None = None) -> DataFrame:
+    """Current rows of a landed table under its intended key.
+
+    ``cluster`` names the key prefix a following aggregate groups by.
+    """
     df = read_landed(spark, root, table)
     key = list(CONTRACTS[table].key)
     if table == "qualifying":
-        return latest_rows(df, key, file_column=None)
-    return latest_rows(df, key)
+        return latest_rows(df, key, file_column=None, cluster=cluster)
+    return latest_rows(df, key, cluster=cluster)
 
 
 def latest_row_per_key(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +106,7 @@ def championship_progression(spark: SparkSession, root: str) -> DataFrame:
 
 def driver_race_pace(spark: SparkSession, root: str) -> DataFrame:
     """Per race and driver: laps timed, best lap and mean lap time (ms)."""
-    laps = current(spark, root, "laptimes")
+    laps = current(spark, root, "laptimes", cluster=["raceId", "driverId"])
     return laps.groupBy("raceId", "driverId").agg(
         F.count("milliseconds").alias("laps_timed"),
         F.min("milliseconds").alias("best_lap_ms"),
@@ -133,7 +136,7 @@ def lap_time_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10
 
 def pitstop_race_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per race and driver: stops, total and fastest stop time, last lap with a stop."""
-    stops = current(spark, root, "pitstop")
+    stops = current(spark, root, "pitstop", cluster=["raceId", "driverId"])
     return stops.groupBy("raceId", "driverId").agg(
         F.count(F.lit(1)).alias("stops"),
         F.sum(F.col("milliseconds").cast("bigint")).alias("total_ms"),
@@ -212,7 +215,7 @@ def fastest_lap_by_race(spark: SparkSession, root: str) -> DataFrame:
 
     Ties go to the smallest driverId, then the earliest lap.
     """
-    laps = current(spark, root, "laptimes").where(F.col("milliseconds").isNotNull())
+    laps = current(spark, root, "laptimes", cluster=["raceId"]).where(F.col("milliseconds").isNotNull())
     best = F.struct(F.col("milliseconds"), F.col("driverId"), F.col("lap"))
     return laps.groupBy("raceId").agg(F.min(best).alias("_b")).select(
         "raceId",
