@@ -1,18 +1,14 @@
 """Column profiles: null, distinct and token counts for every column of a table.
 
 Profiles are returned in long form, one row per column.  Distinct counts are
-exact and computed one column at a time: each aggregate reads a single column
-of the columnar file (so all of them together read the table once), combines
-values map-side before its shuffle (a frequent value never reaches one task in
-bulk), and avoids expanding every row once per column as a multi-column
-``count(DISTINCT ...)`` would.
+exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,26 +31,64 @@ def _long_form(wide: DataFrame, table_name: str, columns: Sequence[str], metrics
     return out
 
 
+def _as_text(df: DataFrame, c: str) -> Column:
+    """Value of ``c`` as text such that two values are equal exactly when their texts are.
+
+    Doubles are normalised first (``-0.0`` becomes ``0.0``), as Spark's own
+    grouping does; every NaN already prints alike.
+    """
+    col = F.col(c)
+    if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    return col.cast("string")
+
+
 def column_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: ``rows``, ``nulls``, exact ``distinct_values`` and ``is_candidate``.
 
     A column is a key candidate when it has no NULL and every row holds a
     different value.  Texts compare exactly (case and white space count).
+
+    Each row is unpivoted into (column, value) pairs, the distinct pairs are
+    found by an aggregate that combines map-side (a frequent value never
+    reaches one task in bulk), and a second small aggregate counts them per
+    column: two shuffles per table whatever its width.
     """
     cols = list(columns or df.columns)
-    parts = [
-        df.select(F.col(c).alias("_v")).agg(
-            F.lit(table_name).alias("table_name"),
-            F.lit(c).alias("column_name"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("_v").isNull()).alias("nulls"),
-            F.count_distinct(F.col("_v")).alias("distinct_values"),
-        )
-        for c in cols
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("i"), _as_text(df, c).alias("v")) for i, c in enumerate(cols)])
+        ).alias("p")
+    ).select("p.i", "p.v")
+    distinct = (
+        pairs.where(F.col("v").isNotNull())
+        .groupBy("i", "v")
+        .agg(F.lit(1).alias("_one"))
+        .groupBy("i")
+        .agg(F.count(F.lit(1)).alias("distinct_values"))
+    )
+    totals = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)],
+    )
+    per_column = totals.select(
+        "rows",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("i"), F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls"))
+                    for i, c in enumerate(cols)
+                ]
+            )
+        ).alias("c"),
+    ).select("rows", "c.*")
+    out = per_column.join(distinct, "i", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        "rows",
+        "nulls",
+        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
+    )
     return out.withColumn(
         "is_candidate", (F.col("nulls") == 0) & (F.col("distinct_values") == F.col("rows"))
     )
