@@ -71,14 +71,19 @@ def replace_partition(
     )
 
 
-def clear_partition(spark: SparkSession, path: str, column: str, value: _dt.date | str) -> None:
-    """Empty one partition (a reload of an empty drop): delete just that folder."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{column}={value}")
-    fs = target.getFileSystem(conf)
-    if fs.exists(target):
-        fs.delete(target, True)
+def empty_partition(
+    spark: SparkSession, path: str, schema: T.StructType, column: str, value: _dt.date | str
+) -> None:
+    """Replace one partition by an empty one (the reload of an empty drop).
+
+    Dynamic partition overwrite leaves a partition alone when the batch has no
+    row for it, so the partition folder is overwritten by a zero-row write of
+    the table's other columns; every other partition stays.
+    """
+    rest = T.StructType([f for f in schema.fields if f.name != column])
+    spark.createDataFrame([], rest).coalesce(1).write.mode("overwrite").parquet(
+        f"{path.rstrip('/')}/{column}={value}"
+    )
 
 
 def append_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ("date_part",)) -> None:

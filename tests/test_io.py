@@ -14,7 +14,7 @@ from strata.operators.lineage import with_lineage
 from strata.plans.contracts import CONTRACTS
 from strata.plans.gold import fact_results, monthly_top
 from strata.sinks.catalog import create_tables, point_silver
-from strata.sinks.tables import clear_partition, export_csv, replace_partition, write_sized
+from strata.sinks.tables import empty_partition, export_csv, replace_partition, write_sized
 from strata.sources.files import latest_drop
 from strata.sources.workbook import scan_workbooks
 from strata.streaming.files import stream_csv, stream_to_bronze
@@ -35,7 +35,7 @@ def test_replace_partition_keeps_other_dates(spark, workdir):
     replace_partition(spark.createDataFrame([(4, b), (5, b)], schema), table)
     got = sorted((r["k"], r["date_part"]) for r in spark.read.parquet(table).collect())
     assert got == [(1, a), (2, a), (4, b), (5, b)]
-    clear_partition(spark, table, "date_part", b)
+    empty_partition(spark, table, spark.read.parquet(table).schema, "date_part", b)
     assert sorted(r["k"] for r in spark.read.parquet(table).collect()) == [1, 2]
 
 
@@ -240,3 +240,22 @@ def test_csv_loader_refuses_drifted_header_and_keeps_old_partition(spark, workdi
     with pytest.raises(SchemaMismatch):
         load_csv_drop(spark, "race", land, bronze)
     assert [r["raceId"] for r in read_bronze(spark, bronze, "race").collect()] == [1]
+
+
+def test_reload_replaces_a_date_and_an_empty_drop_empties_it(spark, workdir):
+    from strata.plans.bronze import load_csv_drop, read_bronze
+
+    cols = CONTRACTS["race"].columns
+    land, bronze = f"{workdir}/race", f"{workdir}/bronze"
+    header = ",".join(cols) + "\n"
+    _write(f"{land}/race_2020_05_01.csv", header + "1,2020,1,3,A,2020-05-01,\\N,u\n")
+    load_csv_drop(spark, "race", land, bronze)
+    _write(f"{land}/race_2020_05_08.csv", header + "2,2020,2,3,B,2020-05-08,\\N,u\n")
+    assert load_csv_drop(spark, "race", land, bronze).rows == 1
+    _write(f"{land}/race_2020_05_08.csv", header + "3,2020,2,3,B2,2020-05-08,\\N,u\n4,2020,3,3,B3,2020-05-08,\\N,u\n")
+    assert load_csv_drop(spark, "race", land, bronze).rows == 2
+    got = sorted((r["raceId"], r["date_part"]) for r in read_bronze(spark, bronze, "race").collect())
+    assert got == [(1, dt.date(2020, 5, 1)), (3, dt.date(2020, 5, 8)), (4, dt.date(2020, 5, 8))]
+    _write(f"{land}/race_2020_05_08.csv", header)
+    assert load_csv_drop(spark, "race", land, bronze).rows == 0
+    assert [r["raceId"] for r in read_bronze(spark, bronze, "race").collect()] == [1]
