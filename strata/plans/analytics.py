@@ -114,13 +114,14 @@ def driver_race_pace(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def lap_time_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+def lap_time_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 1_000) -> DataFrame:
     """Per driver: exact lap count and approximate median and 90th-percentile lap time.
 
     ``percentile_approx`` keeps a mergeable sketch per driver, so a driver
     holding a large share of the laps is summarised map-side.  Its rank error
-    is at most ``n / accuracy`` (1/10,000 of a driver's laps by default), and
-    every returned value is one of that driver's lap times.
+    is at most ``n / accuracy`` (1/1,000 of a driver's laps by default, a tenth
+    of the 1% allowed), and every returned value is one of that driver's lap
+    times.
     """
     laps = current(spark, root, "laptimes").where(
         F.col("milliseconds").isNotNull() & F.col("driverId").isNotNull()
