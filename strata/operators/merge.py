@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.current import any_null, latest_by
-from strata.operators.quality import Rule, key_counts, rule_counts
+from strata.operators.quality import Rule, UniqueRule, key_counts, rule_counts
 
 KEY_SUFFIXES = ("Id", "ID", "Key", "Code")
 
@@ -129,29 +129,33 @@ def promote_drops(
 
     Two passes over ``bronze``: the first evaluates every rule of every
     delivery in one job and brings back one verdict row per delivery (file
-    metadata, not data); the second applies the passing deliveries, found by a
-    broadcast of that list, whose size is now known.
+    metadata, not data); the second applies the passing deliveries, selected by
+    a literal delivery filter that also prunes date partitions.
     """
     spark = bronze.sparkSession
     drop_columns = list(drop_columns)
     data_columns = list(data_columns or bronze.columns)
-    # Distinct (delivery, row) pairs, then keys holding more than one of them:
-    # hash aggregates that combine map-side, exact for any column types.
-    distinct_rows = (
-        bronze.where(~any_null(keys))
-        .select(*drop_columns, *[c for c in data_columns if c not in drop_columns])
-        .distinct()
-    )
-    conflicts = (
-        key_counts(distinct_rows, [*drop_columns, *keys])
-        .groupBy(*drop_columns)
-        .agg(
-            F.lit("key_conflict").alias("rule"),
-            F.lit(len(rules) + 1).alias("rule_order"),
-            F.count_if(F.col("_n") > 1).cast("bigint").alias("violations"),
+    report = rule_counts(bronze, drop_columns, rules)
+    if not any(isinstance(r, UniqueRule) and set(r.keys) == set(keys) for r in rules):
+        # Distinct (delivery, row) pairs, then keys holding more than one of them:
+        # hash aggregates that combine map-side, exact for any column types.  A
+        # uniqueness rule on the merge key already refuses such deliveries.
+        distinct_rows = (
+            bronze.where(~any_null(keys))
+            .select(*drop_columns, *[c for c in data_columns if c not in drop_columns])
+            .distinct()
         )
-    )
-    report_rows = rule_counts(bronze, drop_columns, rules).unionByName(conflicts).collect()
+        conflicts = (
+            key_counts(distinct_rows, [*drop_columns, *keys])
+            .groupBy(*drop_columns)
+            .agg(
+                F.lit("key_conflict").alias("rule"),
+                F.lit(len(rules) + 1).alias("rule_order"),
+                F.count_if(F.col("_n") > 1).cast("bigint").alias("violations"),
+            )
+        )
+        report = report.unionByName(conflicts)
+    report_rows = report.collect()
     report = spark.createDataFrame(report_rows, rule_counts_schema(bronze, drop_columns))
 
     verdicts: dict[tuple, list[int]] = {}
