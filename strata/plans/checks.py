@@ -115,7 +115,7 @@ def lap_count_vs_results(spark: SparkSession, root: str) -> DataFrame:
     )
     # Current lap rows are unique per (race, driver, lap) and carry no NULL lap,
     # so a row count per pair is the number of distinct laps.
-    laps = current(spark, root, "laptimes").groupBy("raceId", "driverId").agg(
+    laps = current(spark, root, "laptimes", cluster=["raceId", "driverId"]).groupBy("raceId", "driverId").agg(
         F.count(F.lit(1)).alias("lap_rows")
     )
     joined = results.select("resultId", "raceId", "driverId", "laps").join(
