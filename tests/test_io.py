@@ -259,3 +259,27 @@ def test_reload_replaces_a_date_and_an_empty_drop_empties_it(spark, workdir):
     _write(f"{land}/race_2020_05_08.csv", header)
     assert load_csv_drop(spark, "race", land, bronze).rows == 0
     assert [r["raceId"] for r in read_bronze(spark, bronze, "race").collect()] == [1]
+
+
+def test_api_source_and_teams_load(spark, workdir):
+    from strata.plans.bronze import load_api, read_bronze
+
+    # A made-up teams reply for the test, served from a file URL.
+    body = (
+        '{"get": "teams", "errors": [], "response": ['
+        '{"id": 1, "name": "Équipe Un", "logo": "l1", "base": " B ", "first_team_entry": 1990,'
+        ' "world_championships": 2, "highest_race_finish": {"position": 1, "number": 3},'
+        ' "pole_positions": 5, "fastest_laps": 6, "president": "P", "director": "D",'
+        ' "technical_manager": "T", "chassis": "C", "engine": "E"},'
+        '{"id": 2, "name": "Two", "highest_race_finish": null}]}'
+    )
+    _write(f"{workdir}/api/reply.json", body)
+    result = load_api(spark, [f"file://{workdir}/api/reply.json"], {"X-Api-Key": "made-up"}, f"{workdir}/bronze")
+    assert result.rows == 2 and result.files == 1
+    rows = {r["id"]: r for r in read_bronze(spark, f"{workdir}/bronze", "teams").collect()}
+    assert rows[1]["name"] == "Équipe Un" and rows[1]["base"] == " B " and rows[1]["tyres"] is None
+    assert (rows[1]["position"], rows[1]["number"]) == (1, 3)
+    assert (rows[2]["position"], rows[2]["number"]) == (None, None)
+    assert rows[1]["input_file_name"].startswith("file://")
+    files = [f for f in os.listdir(f"{workdir}/bronze/teams/date_part={result.date_part}") if f.endswith(".parquet")]
+    assert len(files) == 1
