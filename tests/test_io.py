@@ -283,3 +283,22 @@ def test_api_source_and_teams_load(spark, workdir):
     assert rows[1]["input_file_name"].startswith("file://")
     files = [f for f in os.listdir(f"{workdir}/bronze/teams/date_part={result.date_part}") if f.endswith(".parquet")]
     assert len(files) == 1
+
+
+def test_workbook_with_drifted_sheet_header_is_refused(spark, workdir):
+    import pytest
+
+    from strata.plans.bronze import load_workbook_drop
+    from strata.sinks.tables import SchemaMismatch
+
+    header = CONTRACTS["constructor"].columns
+    land = f"{workdir}/constructor"
+    _xlsx(f"{land}/date_part=2026-01-11/constructor.xlsx", {"Sheet1": [header, [1, "a", "A", "N", "u"]]})
+    drifted = [header[1], header[0], *header[2:]]
+    _xlsx(f"{land}/date_part=2026-02-01/constructor.xlsx", {"Sheet1": [header, [2, "b", "B", "N", "u"]],
+                                                             "Sheet2": [drifted, ["c", 3, "C", "N", "u"]]})
+    assert load_workbook_drop(spark, "constructor", land, f"{workdir}/bronze", as_of="2026-01-31").rows == 1
+    with pytest.raises(SchemaMismatch, match="Sheet2"):
+        load_workbook_drop(spark, "constructor", land, f"{workdir}/bronze")
+    kept = spark.read.parquet(f"{workdir}/bronze/constructor").select("constructorId").collect()
+    assert [r[0] for r in kept] == [1]
