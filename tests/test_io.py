@@ -302,3 +302,21 @@ def test_workbook_with_drifted_sheet_header_is_refused(spark, workdir):
         load_workbook_drop(spark, "constructor", land, f"{workdir}/bronze")
     kept = spark.read.parquet(f"{workdir}/bronze/constructor").select("constructorId").collect()
     assert [r[0] for r in kept] == [1]
+
+
+def test_stream_refuses_a_drifted_file(spark, workdir):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    contract = CONTRACTS["pitstop"].schema
+    land, table, ckpt = f"{workdir}/land", f"{workdir}/bronze", f"{workdir}/ckpt"
+    names = [f.name for f in contract.fields]
+    row = "1,1,1,5,2026-01-04T14:00:00.000Z,22.5,22500"
+    _write(f"{land}/pitstop_2026_01_04.csv", ",".join(names) + "\n" + row + "\n")
+    stream_to_bronze(stream_csv(spark, land, contract), table, ckpt, contract).awaitTermination()
+    swapped = [names[1], names[0], *names[2:]]
+    _write(f"{land}/pitstop_2026_01_11.csv", ",".join(swapped) + "\n" + row + "\n")
+    with pytest.raises(StreamingQueryException):
+        stream_to_bronze(stream_csv(spark, land, contract), table, ckpt, contract).awaitTermination()
+    files = {r["input_file_name"] for r in spark.read.parquet(table).collect()}
+    assert files == {"pitstop_2026_01_04.csv"}
