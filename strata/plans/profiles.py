@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.columns import files_for_rows, name_date
+from strata.functions.columns import files_for_rows, name_date, utc_date
 from strata.operators.merge import infer_merge_keys
 from strata.operators.profile import column_profile, token_profile
 from strata.plans.contracts import CONTRACTS, FILE_TABLES, LINEAGE, PREFIX_KEYS
@@ -103,19 +103,28 @@ def team_responses_flat(spark: SparkSession, root: str) -> DataFrame:
 def pitstop_late_files(spark: SparkSession, root: str) -> DataFrame:
     """Pit-stop files that landed after a file with a later name date.
 
-    Files are reduced to one row each (landing time and name date); the
-    running maximum runs over distinct landing times, never over stop rows.
+    Files are reduced to one row each (landing time and name date).  The
+    running maximum of name dates over earlier landings is taken in two
+    levels: per landing day over earlier days (one row per day), then within
+    each day over earlier landing times, so no window holds all files.
     """
     stops = read_landed(spark, root, "pitstop")
     files = stops.groupBy("src_file").agg(F.min("landed_at").alias("landed_at")).select(
         "src_file", name_date("src_file").alias("drop_date"), "landed_at"
     ).where(F.col("landed_at").isNotNull() & F.col("drop_date").isNotNull())
-    per_time = files.groupBy("landed_at").agg(F.max("drop_date").alias("_newest"))
-    before = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    per_time = per_time.withColumn("newer_date", F.max("_newest").over(before)).drop("_newest")
+    per_time = files.groupBy("landed_at").agg(F.max("drop_date").alias("_newest")).withColumn(
+        "_day", utc_date("landed_at")
+    )
+    per_day = per_time.groupBy("_day").agg(F.max("_newest").alias("_day_newest"))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.withColumn("_before_day", F.max("_day_newest").over(earlier_days)).drop("_day_newest")
+    earlier_today = Window.partitionBy("_day").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    per_time = per_time.withColumn("_before_time", F.max("_newest").over(earlier_today))
+    newer = per_time.join(per_day, "_day").select(
+        "landed_at", F.greatest("_before_day", "_before_time").alias("newer_date")
+    )
     return (
-        files.join(per_time, "landed_at")
+        files.join(newer, "landed_at")
         .where(F.col("newer_date") > F.col("drop_date"))
         .select("src_file", "drop_date", "landed_at", "newer_date")
     )
-
