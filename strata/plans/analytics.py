@@ -46,11 +46,19 @@ def _results_with_races(spark: SparkSession, root: str) -> DataFrame:
 def _rank_by_points(df: DataFrame, season: str = "year") -> DataFrame:
     """``rank`` = 1 + the number of entries of the season with more points.
 
-    Ties share a rank.  The window sees one row per (season, entrant), already
-    aggregated, never raw results.
+    Ties share a rank.  Entries are first counted per distinct points total,
+    and the running count runs over those distinct totals only (a small set
+    per season), so a season with very many entrants never sorts in one task;
+    the rank is joined back on (season, points).
     """
-    w = Window.partitionBy(season).orderBy(F.col("points").desc())
-    return df.withColumn("rank", F.rank().over(w).cast("int"))
+    per_total = df.groupBy(season, "points").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy(season).orderBy(F.col("points").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = per_total.select(
+        season, "points", (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("rank")
+    )
+    return df.join(ranks, [season, "points"])
 
 
 def driver_season_standings(spark: SparkSession, root: str) -> DataFrame:

@@ -38,10 +38,14 @@ def drop_rows(spark: SparkSession, root: str, tables: list[str] = FILE_TABLES) -
 def landing_drop_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every landing file with its name date, row count and whether it is of the newest date."""
     files = drop_rows(spark, root)
-    newest = F.max("drop_date").over(Window.partitionBy("table_name"))
-    return files.withColumn(
-        "is_newest", F.when(F.col("drop_date").isNotNull(), F.col("drop_date") == newest)
-    ).select("table_name", "src_file", "drop_date", "rows", "is_newest")
+    newest = files.groupBy("table_name").agg(F.max("drop_date").alias("_newest"))
+    return files.join(newest, "table_name").select(
+        "table_name",
+        "src_file",
+        "drop_date",
+        "rows",
+        F.when(F.col("drop_date").isNotNull(), F.col("drop_date") == F.col("_newest")).alias("is_newest"),
+    )
 
 
 def load_file_counts(spark: SparkSession, root: str) -> DataFrame:
