@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming ingestion of landing folders into date-partitioned tables."""
