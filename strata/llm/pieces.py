@@ -1,8 +1,8 @@
 """SentencePiece ids for whole texts, and texts for ids.
 
 No piece of the vocabulary has a word marker after another character.  A text can thus
-be cut before its markers and each marked word segmented alone.  Every distinct word of a
-batch is segmented once, and its ids are put in at each of its places.
+be cut before its markers and each marked word segmented alone.  Every distinct word of
+some megabytes of text is segmented once, and its ids are put in at each of its places.
 """
 
 from __future__ import annotations
@@ -13,11 +13,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
+# Text whose distinct words are held at once.
+SLICE_BYTES = 4_000_000
 
 
 @lru_cache(maxsize=4)
@@ -65,6 +68,14 @@ def encode_texts(texts: list[str | None], processor: SentencePieceProcessor) ->
     return np.concatenate(out), np.array(bounds)
 
 
+def _slices(batch: pa.RecordBatch, text_col: str) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows of about ``SLICE_BYTES`` of text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
+    nth = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(nth)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
     """``docs`` with the ids that the SentencePiece model gives for the whole text.
 
@@ -77,7 +88,7 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: st
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = _processor(model_path)
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole, text_col)):
             ids, bounds = encode_texts(batch.column(text_col).to_pylist(), processor)
             column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
             yield pa.record_batch([*batch.columns, column], [*batch.schema.names, ids_col])
