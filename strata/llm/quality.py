@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.groups import checkpointed
+from strata.operators.joins import broadcast_if_small
 
 ORDER = 4
 CHAR_BITS = 12
-HEAD_GRAMS = 65536
+HEAD_GRAMS = 262_144
 
 
 def char_grams(text: str) -> np.ndarray:
@@ -201,14 +202,14 @@ def judge_quality(
     """
     trusted = trusted.select(F.col(id_col).cast("long").alias("id")).where("id IS NOT NULL").distinct()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    model = KneserNey(texts.join(trusted, "id", "left_semi"))
+    model = KneserNey(texts.join(broadcast_if_small(trusted), "id", "left_semi"))
     scores = checkpointed(perplexities(docs, model, id_col, text_col, lang_col))
     limit = (F.percentile_approx("perplexity", quantile, 10000) * slack).alias("limit")
     known = scores.join(trusted, "id", "left_semi")
     general = known.agg(limit).first()[0]
     limits = known.where("lang IS NOT NULL").groupBy("lang").agg(limit)
     bound = F.coalesce("limit", F.lit(general).cast("double"), F.lit(float("inf")))
-    return scores.join(limits, "lang", "left").select(
+    return scores.join(broadcast_if_small(limits), "lang", "left").select(
         "row",
         F.col("id").alias(id_col),
         "lang",
@@ -222,4 +223,4 @@ def keep_good(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The documents that :func:`judge_quality` accepts, with their columns."""
     rejected = judge_quality(docs, trusted).where("NOT accepted").select("row")
     packed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("row"))
-    return packed.join(rejected, "row", "left_anti").select("doc.*")
+    return packed.join(broadcast_if_small(rejected), "row", "left_anti").select("doc.*")
