@@ -21,6 +21,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 LEARNED_ROLE = "assistant"
+# Conversations whose tokens are held at once.
+ENCODED_AT_ONCE = 256
 
 
 def escape(text: str) -> str:
@@ -96,19 +98,21 @@ def format_conversations(
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_path)
+        ints = pa.list_(pa.int32())
+        types = (pa.string(), ints, ints, ints, pa.list_(pa.bool_()))
         for batch in batches:
-            rendered = [render([tuple(t.values())[1:] for t in c]) for c in batch.column("turns").to_pylist()]
-            out = []
-            for (whole, spans), code in zip(rendered, tokenizer.encode_batch([r[0] for r in rendered])):
-                starts, ends = np.array(code.offsets, dtype=np.int32).reshape(-1, 2).T
-                out.append((whole, code.ids, starts, ends, token_mask(starts, ends, spans)))
-            columns = list(zip(*out)) or [[]] * 5
-            ints = pa.list_(pa.int32())
-            types = (pa.string(), ints, ints, ints, pa.list_(pa.bool_()))
-            yield pa.record_batch(
-                [batch.column("id"), *(pa.array(c, t) for c, t in zip(columns, types))],
-                ["id", "formatted", "input_ids", "starts", "ends", "loss_mask"],
-            )
+            for at in range(0, batch.num_rows, ENCODED_AT_ONCE):
+                part = batch.slice(at, ENCODED_AT_ONCE)
+                out = []
+                for turns in part.column("turns"):
+                    whole, spans = render([(t[role_col], t[text_col]) for t in turns.as_py()])
+                    code = tokenizer.encode(whole)
+                    starts, ends = np.array(code.offsets, dtype=np.int32).reshape(-1, 2).T
+                    out.append((whole, np.array(code.ids, dtype=np.int32), starts, ends, token_mask(starts, ends, spans)))
+                columns = [pa.array(c, t) for c, t in zip(zip(*out), types)]
+                yield pa.record_batch(
+                    [part.column("id"), *columns], ["id", "formatted", "input_ids", "starts", "ends", "loss_mask"]
+                )
 
     ids = turns.schema[id_col].dataType.simpleString()
     return grouped.mapInArrow(

@@ -98,24 +98,25 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
-                said = chat.read_turns(row["formatted"])
-                learned = chat.learned_texts(row["formatted"], row["starts"], row["ends"], row["loss_mask"])
+            for conv_id, formatted, _, starts, ends, mask in zip(*batch.columns):
+                whole = formatted.as_py()
+                said = chat.read_turns(whole)
+                spans = (x.values.to_numpy(zero_copy_only=False) for x in (starts, ends, mask))
+                learned = chat.learned_texts(whole, *spans)
                 rows.append(
                     {
-                        "conv_id": row["conv_id"],
+                        "conv_id": conv_id.as_py(),
                         "n_turns": len(said),
                         "turns_sha256": digest([f"{role}\n{text}\n" for role, text in said]),
                         "loss_chars": sum(map(len, learned)),
                         "loss_sha256": digest(learned),
-                        "formatted_chars": len(row["formatted"]),
+                        "formatted_chars": len(whole),
                     }
                 )
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    formatted = chat.format_conversations(turns, tokenizer_file("byte_bpe_50k.json"))
-    return formatted.mapInArrow(
+    return chat.format_conversations(turns, tokenizer_file("byte_bpe_50k.json")).mapInArrow(
         read_back,
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )
