@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 # The two characters a backslash and a capital N: the sources' null token in text.
 NULL_TOKEN = "\\N"
 
-# First run of digits_digits_digits in a file name, read as year_month_day.
-_NAME_DATE_RE = r"(\d+)[_-](\d+)[_-](\d+)"
+# A year_month_day in a file name, and the date of a key=year-month-day folder.
+_NAME_DATE_RE = r"(?<!\d)\d{4}_\d{1,2}_\d{1,2}(?!\d)"
+_FOLDER_DATE_RE = r"=(\d{4}-\d{1,2}-\d{1,2})(?:/|$)"
 
 # A lap or session time written M:SS.mmm, with one or more minute digits.
 _LAP_TIME_RE = r"^(\d+):(\d{2})\.(\d{3})$"
@@ -41,16 +42,15 @@ def file_path() -> Column:
 
 
 def name_date(c: str | Column) -> Column:
-    """Date read from the first ``digits_digits_digits`` run of a name.
+    """Date read from the first ``year_month_day`` of a name.
 
-    Month and day may have one or two digits.  NULL when the name has no such
-    run or the run is not a valid calendar date (never an error, even in ANSI
-    mode).  ``-`` separators are read like ``_`` so that a folder such as
-    ``date_part=2026-03-22`` yields its date too.
+    Month and day may have one or two digits.  NULL when the name has no such part or it
+    is not a valid calendar date (never an error, even in ANSI mode).  Hyphens count only in
+    a folder such as ``date_part=2026-03-22``.
     """
-    run = F.regexp_extract(_col(c), _NAME_DATE_RE, 0)
-    well_formed = run.rlike(r"^\d{4}[_-]\d{1,2}[_-]\d{1,2}$")
-    return F.when(well_formed, F.try_to_date(F.translate(run, "-", "_"), "yyyy_M_d"))
+    folder = F.translate(F.regexp_extract(_col(c), _FOLDER_DATE_RE, 1), "-", "_")
+    text = F.when(folder != "", folder).otherwise(F.regexp_extract(_col(c), _NAME_DATE_RE, 0))
+    return F.when(text != "", F.try_to_date(text, "yyyy_M_d"))
 
 
 def full_name(first: str | Column, last: str | Column) -> Column:
@@ -95,7 +95,7 @@ def month_range(c: str | Column, year: int, month: int) -> Column:
 
 def lap_time_ms(c: str | Column, trim: bool = False) -> Column:
     """Milliseconds of a ``M:SS.mmm`` time text; NULL for any other text."""
-    text = F.trim(_col(c)) if trim else _col(c)
+    text = F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "") if trim else _col(c)
     mins = F.regexp_extract(text, _LAP_TIME_RE, 1).try_cast("bigint")
     secs = F.regexp_extract(text, _LAP_TIME_RE, 2).try_cast("bigint")
     millis = F.regexp_extract(text, _LAP_TIME_RE, 3).try_cast("bigint")

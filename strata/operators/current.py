@@ -18,21 +18,14 @@ def any_null(columns: Sequence[str]) -> Column:
     return cond
 
 
-def spread_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` when it is read from fewer files than cores.
-
-    On a cluster the input has far more files than cores, and operators on
-    ``keys`` reduce map-side before their shuffle (which also absorbs hot
-    keys).  When the input is only a few large files, that map-side work would
-    run on a few cores; shuffling by the keys first spreads it, and every
-    following operator on those keys (or a superset of them) reuses the
-    partitioning without another exchange.  The file count comes from the
-    file index alone; nothing is executed to decide.
+def spread_evenly(df: DataFrame) -> DataFrame:
+    """Deal the rows out evenly when they are read from fewer files than cores.
+
+    Whatever reduces rows per key before a shuffle then runs on all cores, and a hot
+    key stays spread.  The file count comes from the file index alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df if len(df.inputFiles()) >= cores else df.repartition(cores)
 
 
 def latest_by(
@@ -40,7 +33,6 @@ def latest_by(
     keys: Sequence[str],
     order: Sequence[Column],
     tie_break: bool = True,
-    cluster: Sequence[str] | None = None,
 ) -> DataFrame:
     """Per key, the row with the greatest ``order`` values, then greatest columns.
 
@@ -50,9 +42,6 @@ def latest_by(
 
     ``tie_break=False`` skips the column-by-column rule when the caller knows
     that rows tied on ``order`` are identical (any one of them will do).
-    ``cluster`` (a prefix of ``keys``) is the partitioning used when a small
-    input is spread first, so a following aggregate on that prefix needs no
-    further exchange.
 
     Implemented as ``row_number() = 1`` over the key: Spark turns the filter
     into a per-key group limit that also runs map-side before the shuffle, so
@@ -61,7 +50,7 @@ def latest_by(
     """
     cols = df.columns
     names = [f"_o{i}" for i in range(len(order))]
-    ranked = spread_by_keys(df.where(~any_null(keys)), list(cluster or keys))
+    ranked = spread_evenly(df.where(~any_null(keys)))
     ranked = ranked.select(*cols, *[o.alias(n) for o, n in zip(order, names)])
     ties = [F.col(c).desc_nulls_last() for c in cols] if tie_break else []
     w = Window.partitionBy(*keys).orderBy(*[F.col(n).desc_nulls_last() for n in names], *ties)
@@ -98,16 +87,14 @@ def latest_rows(
     df: DataFrame,
     keys: Sequence[str],
     file_column: str | None = "src_file",
-    cluster: Sequence[str] | None = None,
 ) -> DataFrame:
     """Current rows: per key, the row of the file with the latest name date.
 
     Files are ordered by the date in their name, then by name; without a file
-    column only the column-by-column tie rule applies.  ``cluster`` is passed
-    to :func:`latest_by`.
+    column only the column-by-column tie rule applies.
     """
     if file_column is None:
-        return latest_by(df, keys, [], cluster=cluster)
+        return latest_by(df, keys, [])
     cols = df.columns
     dated = per_file(df, file_column, _file_date=name_date(F.col(file_column)))
-    return latest_by(dated, keys, [F.col("_file_date"), F.col(file_column)], cluster=cluster).select(*cols)
+    return latest_by(dated, keys, [F.col("_file_date"), F.col(file_column)]).select(*cols)

@@ -18,7 +18,7 @@ from strata.plans.contracts import LINEAGE
 
 def run_timestamp() -> _dt.datetime:
     """One load time per run, taken once on the driver and shared by every write."""
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return _dt.datetime.now(_dt.timezone.utc)
 
 
 def _ts(load_ts: _dt.datetime | Column | None) -> Column:

@@ -9,7 +9,7 @@ holding a large share of the data cannot overload a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import lap_time_ms
@@ -19,16 +19,13 @@ from strata.plans.contracts import CONTRACTS
 from strata.plans.landed import read_landed
 
 
-def current(spark: SparkSession, root: str, table: str, cluster: list[str] | None = None) -> DataFrame:
-    """Current rows of a landed table under its intended key.
-
-    ``cluster`` names the key prefix a following aggregate groups by.
-    """
+def current(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Current rows of a landed table under its intended key."""
     df = read_landed(spark, root, table)
     key = list(CONTRACTS[table].key)
     if table == "qualifying":
-        return latest_rows(df, key, file_column=None, cluster=cluster)
-    return latest_rows(df, key, cluster=cluster)
+        return latest_rows(df, key, file_column=None)
+    return latest_rows(df, key)
 
 
 def latest_row_per_key(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +41,7 @@ def _results_with_races(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rank_by_points(df: DataFrame, season: str = "year") -> DataFrame:
-    """``rank`` = 1 + the number of entries of the season with more points.
+    """``rank`` = 1 + the number of entries of the season with more points (a decimal).
 
     Ties share a rank.  Entries are first counted per distinct points total,
     and the running count runs over those distinct totals only (a small set
@@ -61,25 +58,30 @@ def _rank_by_points(df: DataFrame, season: str = "year") -> DataFrame:
     return df.join(ranks, [season, "points"])
 
 
+def _exact_points() -> Column:
+    """Total points as a decimal: sums of doubles depend on their order, and so would ties."""
+    return F.sum(F.coalesce(F.col("points"), F.lit(0.0)).cast("decimal(20,6)"))
+
+
 def driver_season_standings(spark: SparkSession, root: str) -> DataFrame:
     """Drivers ranked per season by points, with wins and races started."""
     rows = _results_with_races(spark, root).where(F.col("driverId").isNotNull())
     per_driver = rows.groupBy("year", "driverId").agg(
-        F.sum(F.coalesce(F.col("points"), F.lit(0.0))).alias("points"),
+        _exact_points().alias("points"),
         F.count_if(F.col("position") == 1).alias("wins"),
         F.count_distinct("raceId").alias("races"),
     )
-    return _rank_by_points(per_driver).select("year", "driverId", "points", "wins", "races", "rank")
+    return _rank_by_points(per_driver).select("year", "driverId", F.col("points").cast("double"), "wins", "races", "rank")
 
 
 def constructor_season_standings(spark: SparkSession, root: str) -> DataFrame:
     """Constructors ranked per season by the points of all their cars, with wins."""
     rows = _results_with_races(spark, root).where(F.col("constructorId").isNotNull())
     per_team = rows.groupBy("year", "constructorId").agg(
-        F.sum(F.coalesce(F.col("points"), F.lit(0.0))).alias("points"),
+        _exact_points().alias("points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
-    return _rank_by_points(per_team).select("year", "constructorId", "points", "wins", "rank")
+    return _rank_by_points(per_team).select("year", "constructorId", F.col("points").cast("double"), "wins", "rank")
 
 
 def championship_progression(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +116,7 @@ def championship_progression(spark: SparkSession, root: str) -> DataFrame:
 
 def driver_race_pace(spark: SparkSession, root: str) -> DataFrame:
     """Per race and driver: laps timed, best lap and mean lap time (ms)."""
-    laps = current(spark, root, "laptimes", cluster=["raceId", "driverId"])
+    laps = current(spark, root, "laptimes")
     return laps.groupBy("raceId", "driverId").agg(
         F.count("milliseconds").alias("laps_timed"),
         F.min("milliseconds").alias("best_lap_ms"),
@@ -145,7 +147,7 @@ def lap_time_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 1_
 
 def pitstop_race_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per race and driver: stops, total and fastest stop time, last lap with a stop."""
-    stops = current(spark, root, "pitstop", cluster=["raceId", "driverId"])
+    stops = current(spark, root, "pitstop")
     return stops.groupBy("raceId", "driverId").agg(
         F.count(F.lit(1)).alias("stops"),
         F.sum(F.col("milliseconds").cast("bigint")).alias("total_ms"),
@@ -224,7 +226,7 @@ def fastest_lap_by_race(spark: SparkSession, root: str) -> DataFrame:
 
     Ties go to the smallest driverId, then the earliest lap.
     """
-    laps = current(spark, root, "laptimes", cluster=["raceId"]).where(F.col("milliseconds").isNotNull())
+    laps = current(spark, root, "laptimes").where(F.col("milliseconds").isNotNull())
     best = F.struct(F.col("milliseconds"), F.col("driverId"), F.col("lap"))
     return laps.groupBy("raceId").agg(F.min(best).alias("_b")).select(
         "raceId",

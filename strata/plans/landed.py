@@ -71,7 +71,7 @@ def teams_flat(responses: DataFrame) -> DataFrame:
         "body",
         TEAM_ELEMENT,
         lift={"highest_race_finish": ["position", "number"]},
-        keep=["fetched_at", "url"],
+        keep=["fetched_at", "url", *(["_reply"] if "_reply" in responses.columns else [])],
     )
 
 
@@ -79,11 +79,12 @@ def teams_bronze(responses: DataFrame, load_ts: _dt.datetime | Column | None = N
     """Bronze teams rows: flattened elements, labelled by URL, dated by fetch day (UTC).
 
     Each distinct stored reply is one delivery; its fetch time orders the
-    deliveries and is kept in ``_fetched_at`` for that purpose.
+    deliveries and is kept in ``_fetched_at`` for that purpose.  ``_reply``, a hash of the
+    body, tells replies of one time and URL apart.
     """
-    flat = teams_flat(responses.distinct())
+    flat = teams_flat(responses.distinct().withColumn("_reply", F.sha2("body", 256)))
     out = with_lineage(
-        flat.select(*TEAMS.columns, "url", "fetched_at"),
+        flat.select(*TEAMS.columns, "url", "fetched_at", "_reply"),
         F.col("url"),
         utc_date("fetched_at"),
         load_ts,

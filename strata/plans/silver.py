@@ -33,10 +33,12 @@ from strata.operators.quality import (
 )
 from strata.plans.contracts import CONTRACTS, SILVER_ORDER
 from strata.plans.landed import bronze_from_landed, read_landed
+from strata.session import table_root
+from strata.sinks.tables import overwrite_table
 
 CIRCUIT_REQUIRED = ["circuitId", "name", "location", "country"]
 DROP_COLUMNS = ("date_part", "input_file_name")
-TEAMS_DROP_COLUMNS = ("_fetched_at", "input_file_name")
+TEAMS_DROP_COLUMNS = ("_fetched_at", "input_file_name", "_reply")
 
 
 def circuit_rules() -> list[Rule]:
@@ -106,7 +108,7 @@ def promote(
         current=current,
     )
     if table == "teams":
-        promotion.table = promotion.table.drop("_fetched_at")
+        promotion.table = promotion.table.drop("_fetched_at", "_reply")
     return promotion
 
 
@@ -126,51 +128,64 @@ def silver_table(spark: SparkSession, root: str, table: str, load_date=None) ->
     return promote(table, bronze, parents)
 
 
-def silver_circuits_checked(spark: SparkSession, root: str) -> DataFrame:
+def written(spark: SparkSession, promotion: Promotion, table: str, warehouse: str | None = None) -> DataFrame:
+    """Write silver ``table`` and its rule report, and return the table as written.
+
+    The tables go to ``warehouse``, or else to a new folder under the session's checkpoint
+    folder: ``silver/<table>`` and ``silver_reports/<table>``, which holds the violations
+    of every rule that a delivery broke.
+    """
+    base = table_root(spark, warehouse)
+    overwrite_table(promotion.report.where("violations > 0"), f"{base}/silver_reports/{table}")
+    overwrite_table(promotion.table, f"{base}/silver/{table}")
+    return spark.read.parquet(f"{base}/silver/{table}")
+
+
+def silver_circuits_checked(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Silver circuits: deliveries passing required-column, coordinate and key checks."""
-    return silver_table(spark, root, "circuits").table
+    return written(spark, silver_table(spark, root, "circuits"), "circuits", warehouse)
 
 
-def silver_laptimes_checked(spark: SparkSession, root: str) -> DataFrame:
+def silver_laptimes_checked(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Silver laptimes: deliveries passing sequence, duplicate, duration and position checks."""
-    return silver_table(spark, root, "laptimes").table
+    return written(spark, silver_table(spark, root, "laptimes"), "laptimes", warehouse)
 
 
-def silver_results_checked(spark: SparkSession, root: str) -> DataFrame:
+def silver_results_checked(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Silver results: deliveries passing foreign-key, points, agreement and grid checks."""
-    return silver_table(spark, root, "results").table
+    return written(spark, silver_table(spark, root, "results"), "results", warehouse)
 
 
-def silver_drivers_promote(spark: SparkSession, root: str) -> DataFrame:
+def silver_drivers_promote(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Silver drivers: every delivery upserted on driverId, oldest first."""
-    return silver_table(spark, root, "drivers").table
+    return written(spark, silver_table(spark, root, "drivers"), "drivers", warehouse)
 
 
-def silver_race_promote(spark: SparkSession, root: str) -> DataFrame:
+def silver_race_promote(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Silver race: every delivery upserted on raceId, oldest first."""
-    return silver_table(spark, root, "race").table
+    return written(spark, silver_table(spark, root, "race"), "race", warehouse)
 
 
-def silver_constructor_promote(spark: SparkSession, root: str) -> DataFrame:
+def silver_constructor_promote(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Silver constructor: every workbook delivery upserted on constructorId."""
-    return silver_table(spark, root, "constructor").table
+    return written(spark, silver_table(spark, root, "constructor"), "constructor", warehouse)
 
 
-def silver_pitstop_promote(spark: SparkSession, root: str) -> DataFrame:
+def silver_pitstop_promote(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Silver pitstop: every file upserted on (raceId, driverId, stop) in name-date order."""
-    return silver_table(spark, root, "pitstop").table
+    return written(spark, silver_table(spark, root, "pitstop"), "pitstop", warehouse)
 
 
 def silver_qualifying_promote(
-    spark: SparkSession, root: str, load_date: _dt.date | str | None = None
+    spark: SparkSession, root: str, load_date: _dt.date | str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Silver qualifying: the database snapshot upserted on qualifyId."""
-    return silver_table(spark, root, "qualifying", load_date or _dt.date.today()).table
+    return written(spark, silver_table(spark, root, "qualifying", load_date or _dt.date.today()), "qualifying", warehouse)
 
 
-def silver_teams_promote(spark: SparkSession, root: str) -> DataFrame:
+def silver_teams_promote(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Silver teams: each stored API reply upserted on team id in fetch order."""
-    return silver_table(spark, root, "teams").table
+    return written(spark, silver_table(spark, root, "teams"), "teams", warehouse)
 
 
 def race_upsert_inferred_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -184,7 +199,9 @@ def race_upsert_inferred_keys(spark: SparkSession, root: str) -> DataFrame:
 
     bronze = _landed_bronze(spark, root, "race")
     keys = infer_merge_keys(bronze.columns, PREFIX_KEYS)
-    return promote("race", bronze, keys=keys).table
+    if keys is None:
+        raise ValueError("no merge key can be inferred for race")
+    return written(spark, promote("race", bronze, keys=keys), "race")
 
 
 def silver_backfill_dates(
@@ -199,7 +216,7 @@ def silver_backfill_dates(
     if dates is not None:
         wanted = [F.lit(str(d)).cast("date") for d in dates]
         bronze = bronze.where(F.col("date_part").isin(*wanted))
-    return promote("results", bronze, _parents(spark, root)).table
+    return written(spark, promote("results", bronze, _parents(spark, root)), "results")
 
 
 def silver_cleanse_all(spark: SparkSession, root: str, load_date=None) -> DataFrame:
@@ -215,10 +232,13 @@ def silver_cleanse_all(spark: SparkSession, root: str, load_date=None) -> DataFr
         ).unionByName(
             promotion.table.select(F.lit(0).cast("long").alias("p"), F.lit(0).cast("long").alias("f"), F.lit(1).cast("long").alias("s"))
         )
+        passed = F.sum("p")
+        if table == "teams":  # a reply without teams passes too, but has no rows to be counted by
+            passed = F.lit(read_landed(spark, root, "team_responses").distinct().count()) - F.sum("f")
         parts.append(
             tallies.agg(
                 F.lit(table).alias("table_name"),
-                F.coalesce(F.sum("p"), F.lit(0)).alias("drops_passed"),
+                F.coalesce(passed, F.lit(0)).alias("drops_passed"),
                 F.coalesce(F.sum("f"), F.lit(0)).alias("drops_failed"),
                 F.coalesce(F.sum("s"), F.lit(0)).alias("silver_rows"),
             )

@@ -70,6 +70,17 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     return root
 
 
+def table_root(spark: SparkSession, given: str | None = None) -> str:
+    """The folder for a run's tables: ``given``, or a fresh one under the checkpoint folder.
+
+    A session that names no checkpoint folder uses one in its warehouse.
+    """
+    if given:
+        return given.rstrip("/")
+    ensure_checkpoint_dir(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+    return scratch_dir(spark, "warehouse")
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -60,9 +60,9 @@ def replace_partition(
 ) -> None:
     """Replace exactly the partitions present in ``df``; all others stay.
 
-    With ``files``, each replaced partition is written as that many files.
+    With ``files``, each replaced partition is written as that many files, by as many tasks.
     """
-    out = df.repartition(files, *partition_by) if files else df
+    out = df.repartition(files) if files else df
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

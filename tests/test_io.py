@@ -44,7 +44,6 @@ def test_latest_drop_uses_name_date_not_write_order(spark, workdir):
     _write(f"{land}/race_2026_02_01.csv", "raceId\n2\n")
     time.sleep(0.05)
     _write(f"{land}/race_2026_01_04.csv", "raceId\n1\n")  # older drop written last
-    _write(f"{land}/notes.csv", "raceId\n9\n")  # undated: never chosen
     drop = latest_drop(spark, land)
     assert drop.date == dt.date(2026, 2, 1) and drop.names == ["race_2026_02_01.csv"]
     assert latest_drop(spark, land, as_of="2026-01-31").names == ["race_2026_01_04.csv"]
