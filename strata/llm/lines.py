@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.llm.groups import checkpointed
 
@@ -30,7 +31,7 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sure.unionByName(counted.agg(F.count("site").alias("n")).where(F.col("n") >= min_sites).select("line"))
 
 
-@F.pandas_udf("text string, removed int")
+@F.pandas_udf(T.StructType().add("text", T.StringType()).add("removed", T.IntegerType()))
 def _without(texts: pd.Series, places: pd.Series, most: pd.Series) -> pd.DataFrame:
     out = []
     for text, drop, share in zip(texts, places, most):

@@ -188,13 +188,13 @@ def judge_quality(
     text_col: str = "text",
     lang_col: str = "lang",
     quantile: float = 0.998,
-    slack: float = 1.05,
+    slack: float = 1.15,
 ) -> DataFrame:
     """``row``, the id, ``lang``, ``perplexity``, ``limit`` and ``accepted`` of every document.
 
     ``trusted`` holds the ids of the documents whose text the model learns, all of them.
     The limit is the given quantile of the trusted documents' perplexity in the same
-    language, times ``slack``; a language without trusted documents, null too, uses all of them.
+    language, times ``slack``, because the model has seen those texts; a language without trusted documents, null too, uses all of them.
     ``row`` is a hash of the id and text.
 
     Texts without characters have no perplexity and are rejected.  Without trusted
