@@ -21,8 +21,9 @@ from strata.llm.vectors import matrix, usable_vectors
 
 QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 8192
-# Rows of a tile's product held at once.
+# Rows of a tile's product held at once, and pairs whose vectors are.
 STRIP = 256
+PAIRS = 65_536
 
 
 def quantised(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -36,7 +37,7 @@ def quantised(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 def nearest_in_tile(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query id, candidate id and inner product of all that may be among a query's ``k`` nearest."""
+    """Query id, candidate id and inner product of each query's ``k`` nearest in the tile."""
     q, q_scale, q_size, q_lost = quantised(queries)
     c, c_scale, c_size, c_lost = quantised(vectors)
     # Sums of products of 8-bit integers are exact in single precision up to 1040 dimensions.
@@ -56,7 +57,15 @@ def nearest_in_tile(
         else:
             limit = np.full(len(near), -np.inf)
         i, j = np.nonzero((near + error >= limit[:, None]) & ~own)
-        found.append((query_ids[s][i], ids[j], (queries[s][i] * vectors[j]).sum(axis=1)))
+        scores = np.empty(len(i))
+        for p in range(0, len(i), PAIRS):
+            part = slice(p, p + PAIRS)
+            scores[part] = (queries[s][i[part]] * vectors[j[part]]).sum(axis=1)
+        # Copies of one vector all tie, so without this cut they would all leave the tile.
+        order = np.lexsort((ids[j], -scores, i))
+        i, j, scores = i[order], j[order], scores[order]
+        best = np.arange(len(i)) - np.searchsorted(i, i) < k
+        found.append((query_ids[s][i[best]], ids[j[best]], scores[best]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
