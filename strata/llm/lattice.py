@@ -79,9 +79,9 @@ def lattice_duplicates(
 ) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``.
 
-    Two vectors link when their cosine is at least ``threshold``.  Cells find which
-    vectors belong together; then every pair within such a component is compared
-    once, in tiles, for the exact number of links.  ``component_id`` is the smallest
+    Two vectors link when their cosine is at least ``threshold``.  Exact copies are
+    taken together first.  Cells find which vectors belong together; then every pair
+    within such a component is compared once, in tiles, for the exact number of links.  ``component_id`` is the smallest
     id reachable over links and ``kept`` marks the vector that bears it.
 
     Ids must be integers and unique.  Vectors that are null, empty or zero, hold null or
@@ -97,7 +97,8 @@ def lattice_duplicates(
                 unit = unit / np.abs(unit).max(axis=1, keepdims=True)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
                 keys = cell_keys(unit, tables, blocks, width, seed).reshape(len(unit), -1)
-                yield pa.record_batch({"id": batch.column("id"), "unit": lists(unit), "cells": lists(keys)})
+                columns = [batch.column("id"), batch.column("copies"), lists(unit), lists(keys)]
+                yield pa.record_batch(columns, ["id", "copies", "unit", "cells"])
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,26 +114,38 @@ def lattice_duplicates(
         for batch in batches:
             found = [np.empty((2, 0), np.int64)]
             for same, tile in tile_arrays(batch):
-                pairs = np.concatenate(_linked_pairs(same, tile, threshold))
-                found.append((tile["id"], np.bincount(pairs, minlength=len(tile["id"]))))
+                i, j = _linked_pairs(same, tile, threshold)
+                n = np.zeros(len(tile["id"]), np.int64)
+                np.add.at(n, i, tile["copies"][j])
+                np.add.at(n, j, tile["copies"][i])
+                found.append((tile["id"], n))
             ids, n = np.concatenate(found, axis=1)
             yield pa.record_batch({"id": pa.array(ids), "n": pa.array(n)})
 
-    units = checkpointed(
-        usable_vectors(vectors, id_col, vector_col).mapInArrow(hashed, "id long, unit array<double>, cells array<long>")
+    usable = usable_vectors(vectors, id_col, vector_col)
+    distinct = checkpointed(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
+    units = checkpointed(distinct.mapInArrow(hashed, "id long, copies long, unit array<double>, cells array<long>"))
+    cells = units.select("id", "unit", F.posexplode("cells").alias("place", "cell")).select(
+        "id", "unit", F.floor(F.col("place") / (blocks + 1)).alias("table"), "cell"
     )
-    cells = units.select(
-        "id", "unit", F.posexplode("cells").alias("place", "cell")
-    ).select("id", "unit", F.floor(F.col("place") / (blocks + 1)).alias("table"), "cell")
     links = tiles(cells, ["table", "cell"], "id").mapInArrow(joined, "a long, b long")
     components = checkpointed(connected_components(links))
-    members = components.join(units.select("id", "unit"), "id")
+    members = components.join(units.select("id", "copies", "unit"), "id")
     counts = tiles(members, ["component_id"], "id").mapInArrow(counted, "id long, n long")
-    totals = counts.groupBy("id").agg(F.sum("n").alias("n_links"))
+    totals = counts.groupBy("id").agg(F.sum("n").alias("n"))
+    classes = (
+        distinct.join(components, "id", "left")
+        .join(totals, "id", "left")
+        .select(
+            "vector",
+            F.coalesce("component_id", "id").alias("component_id"),
+            (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
+        )
+    )
+    found = usable.join(classes, "vector").select("id", "component_id", "n_links")
     return (
         vectors.select(F.col(id_col).cast("long").alias("id"))
-        .join(components, "id", "left")
-        .join(totals, "id", "left")
+        .join(found, "id", "left")
         .select(
             F.col("id").alias(id_col),
             F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
