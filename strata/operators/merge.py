@@ -14,13 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.operators.current import any_null, latest_by
+from strata.operators.joins import broadcast_if_small
 from strata.operators.quality import Rule, UniqueRule, key_counts, rule_counts
+from strata.session import table_root
 
 KEY_SUFFIXES = ("Id", "ID", "Key", "Code")
 
@@ -75,6 +77,7 @@ class Promotion:
     table: DataFrame  # the current-state rows afterwards
     report: DataFrame  # (drop..., rule, rule_order, violations) for every delivery
     drops: DataFrame  # (drop..., rows, violations, passed) one row per delivery
+    applied: DataFrame  # the rows of the deliveries that passed
 
 
 def apply_drops(
@@ -82,16 +85,15 @@ def apply_drops(
     keys: Sequence[str],
     order: Sequence[str],
     current: DataFrame | None = None,
-    replaced: Column | None = None,
+    replayed: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert every delivery in ``rows`` oldest first (by ``order``), onto ``current``.
 
     Per non-NULL key the row of the latest delivery wins (rows in ``current``
     count as older than any delivery); rows with a NULL key part never match
     and are all kept, exact repeats within a delivery once.  Rows of ``current``
-    with a NULL key for which the predicate ``replaced`` holds (they came from
-    a delivery being applied again) are dropped, so re-applying a delivery is
-    idempotent.
+    with a NULL key that came from one of the deliveries ``replayed`` are
+    dropped, so re-applying a delivery is idempotent.
     """
     cols = rows.columns
     order = list(order)
@@ -101,8 +103,8 @@ def apply_drops(
         current = current.select(*cols)
         keyed = keyed.unionByName(current.where(~any_null(keys)).withColumn("_src", F.lit(0)))
         old_nulls = current.where(any_null(keys))
-        if replaced is not None:
-            old_nulls = old_nulls.where(~F.coalesce(replaced, F.lit(False)))
+        if replayed is not None:
+            old_nulls = of_deliveries(old_nulls, replayed, "left_anti")
         nulls = old_nulls.unionByName(nulls)
     seq = [F.col("_src"), *[F.col(c) for c in order]]
     # Within one delivery a key holds only identical rows (others are refused),
@@ -128,11 +130,9 @@ def promote_drops(
     afterwards, the per-rule report and the per-delivery verdicts.
 
     Two passes over ``bronze``: the first evaluates every rule of every
-    delivery in one job and brings back one verdict row per delivery (file
-    metadata, not data); the second applies the passing deliveries, selected by
-    a literal delivery filter that also prunes date partitions.
+    delivery and writes the counts as a table in the shared checkpoint folder;
+    the second applies the passing deliveries, selected by a join with it.
     """
-    spark = bronze.sparkSession
     drop_columns = list(drop_columns)
     data_columns = list(data_columns or bronze.columns)
     report = rule_counts(bronze, drop_columns, rules)
@@ -155,74 +155,30 @@ def promote_drops(
             )
         )
         report = report.unionByName(conflicts)
-    report_rows = report.collect()
-    report = spark.createDataFrame(report_rows, rule_counts_schema(bronze, drop_columns))
-
-    verdicts: dict[tuple, list[int]] = {}
-    for r in report_rows:
-        tally = verdicts.setdefault(tuple(r[c] for c in drop_columns), [0, 0])
-        if r["rule"] == "rows":
-            tally[0] += r["violations"]
-        else:
-            tally[1] += r["violations"]
-    drop_schema = T.StructType(
-        [bronze.schema[c] for c in drop_columns]
-        + [
-            T.StructField("rows", T.LongType()),
-            T.StructField("violations", T.LongType()),
-            T.StructField("passed", T.BooleanType()),
-        ]
-    )
-    drops = spark.createDataFrame(
-        [(*k, rows, bad, bad == 0) for k, (rows, bad) in sorted(verdicts.items(), key=lambda kv: str(kv[0]))],
-        drop_schema,
+    report = _stored(report)
+    broken = F.sum(F.when(F.col("rule") != "rows", F.col("violations")).otherwise(0))
+    drops = (
+        report.groupBy(*drop_columns)
+        .agg(F.sum(F.when(F.col("rule") == "rows", F.col("violations")).otherwise(0)).alias("rows"), broken.alias("violations"))
+        .withColumn("passed", F.col("violations") == 0)
     )
-    passing_keys = [k for k, (_, bad) in verdicts.items() if bad == 0]
-    is_passing = delivery_in(bronze, drop_columns, passing_keys)
-    table = apply_drops(
-        bronze.where(is_passing),
-        keys,
-        drop_columns,
-        current=current,
-        replaced=is_passing if current is not None else None,
-    )
-    return Promotion(table=table, report=report.where(F.col("rule") != "rows"), drops=drops)
+    passing = drops.where("passed").select(*drop_columns)
+    applied = of_deliveries(bronze, passing)
+    table = apply_drops(applied, keys, drop_columns, current=current, replayed=None if current is None else passing)
+    return Promotion(table=table, report=report.where(F.col("rule") != "rows"), drops=drops, applied=applied)
 
 
-def delivery_in(df: DataFrame, drop_columns: Sequence[str], deliveries: list[tuple]) -> Column:
-    """Predicate: the row belongs to one of ``deliveries`` (values of ``drop_columns``).
+def _stored(report: DataFrame) -> DataFrame:
+    path = f"{table_root(report.sparkSession)}/deliveries"
+    report.write.parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
 
-    A literal set test (a hash set once the list is long), plus a filter on
-    ``date_part`` alone when it is a delivery column, so a table partitioned by
-    date reads only the partitions of those deliveries.
-    """
-    if not deliveries:
-        return F.lit(False)
-    types = {c: df.schema[c].dataType for c in drop_columns}
-    ident = F.struct(*[F.col(c) for c in drop_columns])
-    values = [
-        F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(drop_columns, d)]) for d in deliveries
-    ]
-    cond = ident.isin(*values)
-    if "date_part" in drop_columns:
-        i = list(drop_columns).index("date_part")
-        dates = sorted({d[i] for d in deliveries if d[i] is not None})
-        date_ok = F.col("date_part").isin(*[F.lit(x) for x in dates]) if dates else F.lit(False)
-        if any(d[i] is None for d in deliveries):
-            date_ok = date_ok | F.col("date_part").isNull()
-        cond = date_ok & cond
-    return cond
-
-
-def rule_counts_schema(df: DataFrame, group: Sequence[str]) -> T.StructType:
-    return T.StructType(
-        [df.schema[c] for c in group]
-        + [
-            T.StructField("rule", T.StringType()),
-            T.StructField("rule_order", T.IntegerType()),
-            T.StructField("violations", T.LongType()),
-        ]
-    )
+
+def of_deliveries(rows: DataFrame, deliveries: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that belong to one of ``deliveries``, or with ``left_anti`` those that don't."""
+    named = deliveries.select(*[F.col(c).alias(f"_of_{c}") for c in deliveries.columns])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in deliveries.columns])
+    return rows.join(broadcast_if_small(named), same, how)
 
 
 def raise_on_failures(promotion: Promotion, drop_columns: Sequence[str] = ("date_part", "input_file_name")) -> None:

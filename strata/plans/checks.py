@@ -205,29 +205,22 @@ def result_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def official_scoring_check(spark: SparkSession, root: str) -> DataFrame:
-    """Current results whose points disagree with the official scale for their season.
+    """Current results whose points disagree with the official scale of their season.
 
-    The scale awards 25, 18, 15, 12, 10, 8, 6, 4, 2 and 1 points to the first
-    ten classified finishers; from 2019 one more point goes to the fastest lap
-    (``rank`` 1) of a top-ten finisher.  Races scored at half points are
-    accepted too.  Rows are current results matched to current races; only
-    disagreeing rows are returned, with the points the scale expects.
+    The table ``scoring`` holds each season's points by position and for the fastest lap
+    (``rank`` 1), which only a driver in the points gets.  Disqualified and unclassified drivers
+    get none.  Races scored at half points are accepted too.  Only disagreeing rows are
+    returned, with the points the scale expects; races of seasons without a scale are left out.
     """
-    scale = F.array(*[F.lit(float(p)) for p in (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)])
-    results = current(spark, root, "results")
-    races = broadcast_if_small(
-        current(spark, root, "race").select("raceId", "year"), bound=read_landed(spark, root, "race")
-    )
-    rows = results.join(races, "raceId")
-    pos = F.col("position")
-    base = F.when(pos.between(1, 10), F.element_at(scale, pos)).otherwise(F.lit(0.0))
-    bonus = F.when(
-        (F.col("year") >= 2019) & pos.between(1, 10) & (F.col("rank") == 1), F.lit(1.0)
-    ).otherwise(F.lit(0.0))
-    expected = base + bonus
+    races = current(spark, root, "race").select("raceId", F.col("year").alias("season"))
+    races = races.join(broadcast_if_small(read_landed(spark, root, "scoring")), "season")
+    rows = current(spark, root, "results").join(broadcast_if_small(races, bound=read_landed(spark, root, "race")), "raceId")
+    place = F.when(F.col("statusId").eqNullSafe(2) | (F.col("position") < 1), None).otherwise(F.col("position"))
+    base = F.coalesce(F.get("points_by_position", place - 1), F.lit(0.0))
+    bonus = F.when((base > 0) & (F.col("rank") == 1), F.col("fastest_lap_points")).otherwise(0.0)
     checked = rows.select(
-        "resultId", "raceId", "driverId", "year", "position", "statusId", "points",
-        expected.alias("expected_points"),
+        "resultId", "raceId", "driverId", F.col("season").alias("year"), "position", "statusId", "points",
+        (base + bonus).alias("expected_points"),
     )
     agrees = (F.col("points") == F.col("expected_points")) | (
         F.col("points") == F.col("expected_points") / 2

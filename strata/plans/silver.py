@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.lineage import run_timestamp
-from strata.operators.merge import Promotion, promote_drops
+from strata.operators.merge import Promotion, infer_merge_keys, promote_drops
 from strata.operators.quality import (
     ParentRule,
     Rule,
@@ -31,7 +32,7 @@ from strata.operators.quality import (
     points_invalid,
     position_invalid,
 )
-from strata.plans.contracts import CONTRACTS, SILVER_ORDER
+from strata.plans.contracts import CONTRACTS, PREFIX_KEYS, SILVER_ORDER
 from strata.plans.landed import bronze_from_landed, read_landed
 from strata.session import table_root
 from strata.sinks.tables import overwrite_table
@@ -194,9 +195,6 @@ def race_upsert_inferred_keys(spark: SparkSession, root: str) -> DataFrame:
     The inferred key is wider than the real one, so a race whose circuit was
     corrected keeps both versions; this shows the cost of key inference.
     """
-    from strata.operators.merge import infer_merge_keys
-    from strata.plans.contracts import PREFIX_KEYS
-
     bronze = _landed_bronze(spark, root, "race")
     keys = infer_merge_keys(bronze.columns, PREFIX_KEYS)
     if keys is None:
@@ -219,32 +217,50 @@ def silver_backfill_dates(
     return written(spark, promote("results", bronze, _parents(spark, root)), "results")
 
 
-def silver_cleanse_all(spark: SparkSession, root: str, load_date=None) -> DataFrame:
+def _tally(spark: SparkSession, root: str, table: str, promotion: Promotion, silver: DataFrame) -> DataFrame:
+    """One row: deliveries of ``table`` passed and failed, and the rows of its silver table."""
+    tallies = promotion.drops.agg(F.count_if("passed").alias("passed"), F.count_if(~F.col("passed")).alias("drops_failed"))
+    passed = F.col("passed")
+    if table == "teams":  # a reply without teams passes too, but has no rows to be counted by
+        passed = F.lit(read_landed(spark, root, "team_responses").distinct().count()) - F.col("drops_failed")
+    return tallies.select(
+        F.lit(table).alias("table_name"),
+        passed.alias("drops_passed"),
+        "drops_failed",
+        F.lit(silver.count()).alias("silver_rows"),
+    )
+
+
+def silver_cleanse_all(spark: SparkSession, root: str, load_date=None, warehouse: str | None = None) -> DataFrame:
     """Promote all nine tables and report per table the deliveries passed and
     failed and the silver row count."""
+    base = table_root(spark, warehouse)
     parts = []
     for table in SILVER_ORDER:
         promotion = silver_table(spark, root, table, load_date or _dt.date.today())
-        tallies = promotion.drops.select(
-            F.col("passed").cast("long").alias("p"),
-            (~F.col("passed")).cast("long").alias("f"),
-            F.lit(0).cast("long").alias("s"),
-        ).unionByName(
-            promotion.table.select(F.lit(0).cast("long").alias("p"), F.lit(0).cast("long").alias("f"), F.lit(1).cast("long").alias("s"))
-        )
-        passed = F.sum("p")
-        if table == "teams":  # a reply without teams passes too, but has no rows to be counted by
-            passed = F.lit(read_landed(spark, root, "team_responses").distinct().count()) - F.sum("f")
+        parts.append(_tally(spark, root, table, promotion, written(spark, promotion, table, base)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def silver_cleanse_inferred_keys(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Promote every table, without data rules, on the key that its column names suggest.
+
+    A table whose names suggest none is refused and the others still run.  The report shows
+    what key inference does to each table.
+    """
+    base = table_root(spark, warehouse)
+    parts = []
+    for table in SILVER_ORDER:
+        bronze = _landed_bronze(spark, root, table, _dt.date.today())
+        keys = infer_merge_keys(CONTRACTS[table].columns, PREFIX_KEYS)
+        if keys:
+            promotion = promote(table, bronze, keys=keys, checked=False)
+            row = _tally(spark, root, table, promotion, written(spark, promotion, table, base))
+        else:
+            row = spark.range(1).selectExpr(f"'{table}' AS table_name", "0L AS drops_passed", "0L AS drops_failed", "0L AS silver_rows")
+        named = F.array(*map(F.lit, keys)) if keys else F.lit(None)
+        error = F.lit(None if keys else "no merge keys").cast("string")
         parts.append(
-            tallies.agg(
-                F.lit(table).alias("table_name"),
-                F.coalesce(passed, F.lit(0)).alias("drops_passed"),
-                F.coalesce(F.sum("f"), F.lit(0)).alias("drops_failed"),
-                F.coalesce(F.sum("s"), F.lit(0)).alias("silver_rows"),
-            )
+            row.select("table_name", named.cast("array<string>").alias("merge_keys"), "drops_passed", "drops_failed", "silver_rows", error.alias("error"))
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+    return reduce(DataFrame.unionByName, parts)

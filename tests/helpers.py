@@ -11,7 +11,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        # Steps of a millionth.  Their borders avoid round numbers, on either side of which sums may fall.
+        return math.floor(v * 1e6 + 0.31837) if math.isfinite(v) else v
     if isinstance(v, _dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
