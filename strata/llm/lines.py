@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 
 from strata.llm.groups import checkpointed
 
+# What may stand around a line without making it another one.
+SPACE = " \t\r\f\v\u00a0"
 # A sketch's relative standard error, and how many of them count as near the threshold.
 SKETCH_ERROR = 0.1
 NEAR = 4
@@ -65,7 +67,7 @@ def remove_shared_lines(
     row = F.xxhash64(id_col, text_col)
     lines = (
         docs.select(row.alias("row"), F.col(site_col).alias("site"), F.posexplode(F.split(text_col, "\n")).alias("place", "text"))
-        .select("row", "site", "place", F.trim("text").alias("text"))
+        .select("row", "site", "place", F.btrim("text", F.lit(SPACE)).alias("text"))
         .where("text != ''")
         .select("row", "site", "place", F.xxhash64("text").alias("line"))
     )

@@ -126,10 +126,10 @@ def test_pieces(docs):
 
 
 def test_shared_lines(spark):
-    texts = [f"{_prose(k, 20)}\n  menu \n{'short' if k < 9 else _prose(k + 50, 2)}" for k in range(12)] + [None, "", "menu"]
+    texts = [f"{_prose(k, 20)}\n  menu \t\r\n{'short' if k < 9 else _prose(k + 50, 2)}" for k in range(12)] + [None, "", "menu"]
     rows = [(k, t, "en", f"s{k}", "r", "i", 1, 2) for k, t in enumerate(texts)]
     found = {r["doc_id"]: r for r in remove_shared_lines(spark.createDataFrame(rows, SCHEMA), min_sites=10).collect()}
-    assert all(found[k]["text"] == texts[k].replace("\n  menu ", "") and found[k]["removed_lines"] == 1 for k in range(12))
+    assert all(found[k]["text"] == texts[k].replace("\n  menu \t\r", "") and found[k]["removed_lines"] == 1 for k in range(12))
     assert [found[k]["text"] for k in (12, 13, 14)] == [None, "", "menu"]
 
 
