@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.groups import checkpointed
+from strata.operators.joins import broadcast_if_small
 
 # What may stand around a line without making it another one.
 SPACE = " \t\r\f\v\u00a0"
@@ -29,7 +30,7 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     )
     sure = spread.where(F.col("sites") > min_sites * (1 + NEAR * SKETCH_ERROR)).select("line")
     near = spread.where(F.col("sites") <= min_sites * (1 + NEAR * SKETCH_ERROR)).select("line")
-    counted = lines.join(near, "line", "left_semi").select("line", "site").distinct().groupBy("line")
+    counted = lines.join(broadcast_if_small(near), "line", "left_semi").select("line", "site").distinct().groupBy("line")
     return sure.unionByName(counted.agg(F.count("site").alias("n")).where(F.col("n") >= min_sites).select("line"))
 
 
@@ -72,7 +73,7 @@ def remove_shared_lines(
         .select("row", "site", "place", F.xxhash64("text").alias("line"))
     )
     shared = checkpointed(shared_lines(lines.select("line", "site"), min_sites))
-    places = lines.join(shared, "line", "left_semi").groupBy("row").agg(F.collect_set("place").alias("places"))
+    places = lines.join(broadcast_if_small(shared), "line", "left_semi").groupBy("row").agg(F.collect_set("place").alias("places"))
     doc = F.col("doc")
     cleaned = _without(doc[text_col], F.col("places"), F.lit(max_share)).alias("cleaned")
     kept = [c for c in docs.columns if c != "removed_lines"]
