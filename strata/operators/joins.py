@@ -52,6 +52,8 @@ def flag_missing(
     row is kept exactly once and is marked in a single pass over the child.
     """
     keys = key_set(parent, parent_column, "_pk").withColumn("_found", F.lit(True))
-    keys = broadcast_if_small(keys, max_broadcast_rows, bound=parent)
+    # A parent of many rows may still hold few keys, which are then counted themselves.
+    rows = parent.count()
+    keys = broadcast_if_small(keys, max_broadcast_rows, bound=rows if rows <= max_broadcast_rows else None)
     joined = df.join(keys, df[column] == keys["_pk"], "left")
     return joined.withColumn(flag, F.col("_found").isNull()).drop("_pk", "_found")

@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from strata.functions.columns import NULL_TOKEN
 
+DIGEST_CHARS = 64
+
 
 def _long_form(wide: DataFrame, table_name: str, columns: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     parts = [
@@ -35,12 +37,17 @@ def _as_text(df: DataFrame, c: str) -> Column:
     """Value of ``c`` as text such that two values are equal exactly when their texts are.
 
     Doubles are normalised first (``-0.0`` becomes ``0.0``), as Spark's own
-    grouping does; every NaN already prints alike.
+    grouping does; every NaN already prints alike.  A long text is replaced by its
+    SHA-256 digest, so that documents aren't shuffled to be counted.
     """
     col = F.col(c)
     if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
         col = F.when(col == 0, F.lit(0.0)).otherwise(col)
-    return col.cast("string")
+    text = col.cast("string")
+    if isinstance(df.schema[c].dataType, T.StringType):
+        # Digests are as long as the limit, so none can equal a text that is kept.
+        return F.when(F.length(text) < DIGEST_CHARS, text).otherwise(F.sha2(text, 256))
+    return text
 
 
 def column_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import lap_time_ms
 from strata.operators.current import latest_rows
+from strata.operators.effects import two_way_effects
 from strata.operators.joins import broadcast_if_small
 from strata.plans.contracts import CONTRACTS
 from strata.plans.landed import read_landed
@@ -234,3 +235,20 @@ def fastest_lap_by_race(spark: SparkSession, root: str) -> DataFrame:
         F.col("_b.driverId").alias("driverId"),
         F.col("_b.lap").alias("lap"),
     )
+
+
+def driver_car_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Finishing places that each driver, and each constructor's car of a season, gains or costs.
+
+    A negative effect means better places.  Drivers change cars and cars change drivers, which
+    is what tells the two apart.
+    """
+    rows = _results_with_races(spark, root).dropna(subset=["positionOrder", "driverId", "constructorId"])
+    drivers, cars = two_way_effects(rows, "positionOrder", ["driverId"], ["constructorId", "year"])
+    columns = {"driverId": "bigint", "constructorId": "bigint", "year": "int"}
+
+    def listed(df: DataFrame, kind: str) -> DataFrame:
+        keys = [F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in columns.items()]
+        return df.select(F.lit(kind).alias("kind"), *keys, F.col("n").alias("results"), "effect")
+
+    return listed(drivers, "driver").unionByName(listed(cars, "car"))
