@@ -244,7 +244,7 @@ def driver_car_effects(spark: SparkSession, root: str) -> DataFrame:
     is what tells the two apart.
     """
     rows = _results_with_races(spark, root).dropna(subset=["positionOrder", "driverId", "constructorId"])
-    drivers, cars = two_way_effects(rows, "positionOrder", ["driverId"], ["constructorId", "year"])
+    drivers, cars = two_way_effects(rows, "positionOrder", ["driverId"], ["constructorId", "year"], tolerance=1e-6)
     columns = {"driverId": "bigint", "constructorId": "bigint", "year": "int"}
 
     def listed(df: DataFrame, kind: str) -> DataFrame:
