@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from strata.llm import chat, pieces
 from strata.llm.groups import connected_components, roots
 from strata.llm.lattice import lattice_duplicates
-from strata.llm.lines import remove_shared_lines
+from strata.llm.lines import independent_lines, remove_shared_lines
 from strata.llm.mixing import fit_rates, repeat_to_targets
 from strata.llm.neighbours import nearest_neighbours
 from strata.llm.quality import judge_quality, keep_good
@@ -130,7 +130,25 @@ def test_shared_lines(spark):
     rows = [(k, t, "en", f"s{k}", "r", "i", 1, 2) for k, t in enumerate(texts)]
     found = {r["doc_id"]: r for r in remove_shared_lines(spark.createDataFrame(rows, SCHEMA), min_sites=10).collect()}
     assert all(found[k]["text"] == texts[k].replace("\n  menu \t\r", "") and found[k]["removed_lines"] == 1 for k in range(12))
-    assert [found[k]["text"] for k in (12, 13, 14)] == [None, "", "menu"]
+    assert [(found[k]["text"], found[k]["removed_lines"]) for k in (12, 13, 14)] == [(None, 0), ("", 0), ("", 1)]
+
+
+def test_shared_lines_of_short_pages_and_copies(spark):
+    notice, article = _prose(500, 60), f"{_prose(501, 80)}\n{_prose(502, 80)}"
+    texts = [f"{_prose(k, 12)}\n{notice}" for k in range(12)] + [article] * 12
+    rows = [(k, t, "en", f"s{k % 12}", "r", "i", 1, 2) for k, t in enumerate(texts)]
+    found = {r["doc_id"]: r for r in remove_shared_lines(spark.createDataFrame(rows, SCHEMA), min_sites=10).collect()}
+    assert all(found[k]["text"] == _prose(k, 12) and found[k]["removed_lines"] == 1 for k in range(12))
+    assert all(found[k]["text"] == article and found[k]["removed_lines"] == 0 for k in range(12, 24))
+
+
+def test_groups_count_on_one_site_each(spark):
+    # Line 1: three groups that share two sites.  Line 2: three groups with a site each, if
+    # chosen well.  Line 3: one group on many sites.  Line 4: many groups on many sites.
+    pairs = [(1, g, s) for g in range(3) for s in "ab"] + [(2, 0, "a"), (2, 0, "b"), (2, 1, "a"), (2, 2, "a"), (2, 2, "c")]
+    pairs += [(3, 0, s) for s in "abcdefgh"] + [(4, g, s) for g in range(9) for s in "abcdefgh"] + [(1, 9, None)]
+    found = independent_lines(spark.createDataFrame(pairs, "line long, group long, site string"), 3)
+    assert sorted(r["line"] for r in found.collect()) == [2, 4]
 
 
 def test_mix_meets_targets(spark, docs):
