@@ -72,7 +72,7 @@ def lattice_duplicates(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     threshold: float = 0.95,
-    tables: int = 8,
+    tables: int = 16,
     blocks: int = 2,
     width: float = 0.8,
     seed: int = 7,
@@ -88,7 +88,8 @@ def lattice_duplicates(
     non-finite components or are of an unusual length link with nothing.  An empty
     table gives an empty result.
     Smaller ``width`` or more ``blocks`` make smaller cells, which suit larger tables
-    but need more ``tables`` for the same recall.
+    but need more ``tables`` for the same recall.  By default, a pair just above a
+    ``threshold`` of 0.95 misses all cells less than once in ten thousand.
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -84,6 +84,19 @@ def test_lattice_links(vectors):
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(200, 206))
 
 
+def test_lattice_finds_pairs_just_above_the_threshold(spark):
+    rng = np.random.default_rng(5)
+    a, b = rng.normal(size=(2, 3000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9501, 0.96, size=(3000, 1))
+    b = cosine * a + np.sqrt(1 - cosine**2) * b
+    rows = [(k, v.tolist()) for k, v in enumerate(np.concatenate([a, b]))]
+    found = lattice_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r["vec_id"]: r["component_id"] for r in found.collect()} == {k: k % 3000 for k in range(6000)}
+
+
 def test_neighbours(vectors):
     df, x = vectors
     rows = nearest_neighbours(df.where("vec_id % 20 = 0"), df, k=5).collect()
