@@ -105,21 +105,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 def tile_arrays(batch) -> Iterator[tuple[bool, dict[str, np.ndarray]]]:
     """The tiles of an Arrow batch of :func:`tiles`: ``same`` and an array per field.
 
-    A list field, such as a vector, becomes a matrix with one row per item.
+    A list field, such as a vector, becomes a matrix with one row per item; its lists are of
+    one length within a tile.
     """
     items = batch.column("items")
     fields = {}
     for k, field in enumerate(items.type.value_type):
         column = items.values.field(k)
         if pa.types.is_list(field.type):
-            flat = column.values.to_numpy(zero_copy_only=False)
-            width = column.offsets[1].as_py() - column.offsets[0].as_py() if len(column) else 1
-            fields[field.name] = flat.reshape(-1, width)
+            fields[field.name] = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
         else:
             fields[field.name] = column.to_numpy(zero_copy_only=False)
     ends = items.offsets.to_numpy()
     for k, same in enumerate(batch.column("same").to_pylist()):
-        yield same, {name: values[ends[k] : ends[k + 1]] for name, values in fields.items()}
+        start, end = ends[k], ends[k + 1]
+        tile = {}
+        for name, values in fields.items():
+            if isinstance(values, tuple):
+                flat, at = values
+                tile[name] = flat[at[start] : at[end]].reshape(end - start, -1)
+            else:
+                tile[name] = values[start:end]
+        yield same, tile
 
 
 def spanning_links(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

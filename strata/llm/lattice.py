@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.groups import checkpointed, connected_components, spanning_links, tile_arrays, tiles
-from strata.llm.vectors import lists, matrix, usable_vectors
+from strata.llm.vectors import by_length, lists, matrix, usable_vectors
 
 
 def nearest_e8(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,27 +79,26 @@ def lattice_duplicates(
 ) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``.
 
-    Two vectors link when their cosine is at least ``threshold``.  Exact copies are
+    Two vectors of one length link when their cosine is at least ``threshold``.  Exact copies are
     taken together first.  Cells find which vectors belong together; then every pair
     within such a component is compared once, in tiles, for the exact number of links.  ``component_id`` is the smallest
     id reachable over links and ``kept`` marks the vector that bears it.
 
     Ids must be integers and unique.  Vectors that are null, empty or zero, hold null or
-    non-finite components or are of an unusual length link with nothing.  An empty
+    non-finite components link with nothing.  An empty
     table gives an empty result.
     Smaller ``width`` or more ``blocks`` make smaller cells, which suit larger tables
     but need more ``tables`` for the same recall.  By default, a pair just above a
     ``threshold`` of 0.95 misses all cells less than once in ten thousand.
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                unit = matrix(batch.column("vector"))
-                unit = unit / np.abs(unit).max(axis=1, keepdims=True)
-                unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                keys = cell_keys(unit, tables, blocks, width, seed).reshape(len(unit), -1)
-                columns = [batch.column("id"), batch.column("copies"), lists(unit), lists(keys)]
-                yield pa.record_batch(columns, ["id", "copies", "unit", "cells"])
+        for batch in (part for whole in batches for part in by_length(whole)):
+            unit = matrix(batch.column("vector"))
+            unit = unit / np.abs(unit).max(axis=1, keepdims=True)
+            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+            keys = cell_keys(unit, tables, blocks, width, seed).reshape(len(unit), -1)
+            columns = [batch.column("id"), batch.column("copies"), lists(unit), lists(keys)]
+            yield pa.record_batch(columns, ["id", "copies", "unit", "cells"])
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,9 +126,9 @@ def lattice_duplicates(
     distinct = checkpointed(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
     units = checkpointed(distinct.mapInArrow(hashed, "id long, copies long, unit array<double>, cells array<long>"))
     cells = units.select("id", "unit", F.posexplode("cells").alias("place", "cell")).select(
-        "id", "unit", F.floor(F.col("place") / (blocks + 1)).alias("table"), "cell"
+        "id", "unit", F.size("unit").alias("length"), F.floor(F.col("place") / (blocks + 1)).alias("table"), "cell"
     )
-    links = tiles(cells, ["table", "cell"], "id").mapInArrow(joined, "a long, b long")
+    links = tiles(cells, ["length", "table", "cell"], "id").mapInArrow(joined, "a long, b long")
     components = checkpointed(connected_components(links))
     members = components.join(units.select("id", "copies", "unit"), "id")
     counts = tiles(members, ["component_id"], "id").mapInArrow(counted, "id long, n long")

@@ -80,15 +80,17 @@ def nearest_neighbours(
 
     Columns: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` in double precision.
     Ties go to the smaller id.  A query never finds its own id, and finds all others if
-    there are fewer than ``k``.  The result is exact.  Vectors that are null, empty or zero,
-    hold null or non-finite components or are of an unusual length take no part.  Ids must be
+    there are fewer than ``k``.  The result is exact.  Vectors are compared
+    with those of their length.  Null, empty and zero ones and those that hold null or
+    non-finite components take no part.  Ids must be
     unique.  Without queries or candidates the result is empty.
     """
 
     def blocked(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
         rows = checkpointed(usable_vectors(rows, id_col, vector_col))
         blocks = max(1, -(-rows.count() // size))
-        return rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))), blocks
+        block = F.pmod(F.xxhash64("id"), F.lit(blocks))
+        return rows.withColumns({"block": block, "length": F.size("vector")}), blocks
 
     def compared(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
@@ -124,11 +126,11 @@ def nearest_neighbours(
     asked, query_blocks = blocked(queries, QUERY_BLOCK)
     stored, stored_blocks = blocked(candidates, CANDIDATE_BLOCK)
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    left = asked.select("id", "vector", F.col("block").alias("row"), every(stored_blocks).alias("col"))
-    right = stored.select("id", "vector", every(query_blocks).alias("row"), F.col("block").alias("col"))
+    left = asked.select("id", "vector", "length", F.col("block").alias("row"), every(stored_blocks).alias("col"))
+    right = stored.select("id", "vector", "length", every(query_blocks).alias("row"), F.col("block").alias("col"))
     pairs = (
-        left.groupBy("row", "col")
-        .cogroup(right.groupBy("row", "col"))
+        left.groupBy("length", "row", "col")
+        .cogroup(right.groupBy("length", "row", "col"))
         .applyInArrow(compared, "query_id long, vec_id long, score double")
     )
     return pairs.repartition("query_id").mapInArrow(merged, "query_id long, rank int, vec_id long, score double")

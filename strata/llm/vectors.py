@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id`` and ``vector`` (doubles) of the rows that can be compared.
+    """``id`` and ``vector`` (doubles) of the rows that can be compared with others of their length.
 
-    Vectors that are null, empty or zero, that hold null or non-finite components, or
-    that are not of the table's most common length are left out.
+    Vectors that are null, empty or zero or that hold null or non-finite components are left out.
     """
     rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    lengths = rows.where("size(vector) > 0").groupBy(F.size("vector").alias("n")).count()
-    common = lengths.orderBy(F.desc("count"), "n").first()
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return rows.where(F.size("vector") == (common.n if common else 0)).where(
-        finite & F.exists("vector", lambda x: x != 0)
-    )
+    return rows.where(finite & F.exists("vector", lambda x: x != 0))
+
+
+def by_length(batch: pa.RecordBatch, column: str = "vector") -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in one part for each length of their vectors."""
+    lengths = pc.list_value_length(batch.column(column))
+    for n in pc.unique(lengths):
+        yield batch.filter(pc.equal(lengths, n))
 
 
 def matrix(column: pa.ListArray) -> np.ndarray:

@@ -106,6 +106,19 @@ def test_neighbours(vectors):
         assert [r["vec_id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["query_id"] == q] == best
 
 
+def test_vectors_of_two_lengths(spark):
+    rng = np.random.default_rng(3)
+    rows = [(k, rng.normal(size=16).tolist()) for k in range(30)]
+    short = rng.normal(size=(5, 8))
+    rows += [(100 + k, v.tolist()) for k, v in enumerate([*short, short[0] + 0.001])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in lattice_duplicates(df).collect()}
+    assert found == {k: (1, 100) if k in (100, 105) else (0, k) for k, _ in rows}
+    near = nearest_neighbours(df.where("vec_id IN (0, 100)"), df, k=40).collect()
+    assert {r["vec_id"] for r in near if r["query_id"] == 100} == set(range(101, 106))
+    assert {r["vec_id"] for r in near if r["query_id"] == 0} == set(range(1, 30))
+
+
 def test_shards(docs):
     rows = contiguous_shards(docs, 5).collect()
     texts = {r["doc_id"]: (r["text"] or "").encode() for r in docs.collect()}
