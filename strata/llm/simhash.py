@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.groups import checkpointed, connected_components, spanning_links, tile_arrays, tiles
+from strata.llm.groups import checkpointed, connected_components, spanning_links, stored, tile_arrays, tiles
 
 BITS = 64
 HASH_SEED = 42
@@ -147,6 +147,13 @@ def simhash_duplicates(
 
 
 def drop_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without near-duplicates: of each component the one with the smallest id stays."""
-    kept = simhash_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits).where("doc_id = component_id")
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """The documents without near-duplicates: one row of each component stays.
+
+    It is the row with the smallest id.  Rows without an id stay only if their component has
+    no row with one, and of rows that repeat an id and text one stays.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash_duplicates(rows, "_row", "text", shingle_words, max_bits).select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), "_row")
+    first = rows.select("_row", order.alias("order")).join(groups, "_row").groupBy("component_id").agg(F.min("order").alias("order"))
+    return rows.join(first.select("order._row"), "_row", "left_semi").select(*docs.columns)

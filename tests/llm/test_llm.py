@@ -73,6 +73,13 @@ def test_fingerprint_distance(docs):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {ids[r] for r in root}
 
 
+def test_one_row_stays_of_each_component(spark):
+    texts = [_prose(k, 60) for k in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[1]), (7, texts[2]), (7, texts[2]), (7, texts[3]), (None, texts[0])]
+    kept = drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=lambda r: texts.index(r[1])) == [(None, texts[0]), (5, texts[1]), (7, texts[2]), (7, texts[3])]
+
+
 def test_lattice_links(vectors):
     df, x = vectors
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
