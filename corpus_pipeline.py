@@ -39,8 +39,9 @@ def mixed_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with the SentencePiece ids of their text."""
-    return pieces.encode(docs, queries.tokenizer_file("piece_bpe_32k.model"))
+    """Documents with the SentencePiece ids of their text, and the text that the ids give back."""
+    model = queries.tokenizer_file("piece_bpe_32k.model")
+    return pieces.decode(pieces.encode(docs, model), model)
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from strata.llm import chat, pieces
 from strata.llm.groups import connected_components, roots
 from strata.llm.lattice import lattice_duplicates
@@ -158,6 +159,13 @@ def test_pieces(docs):
         assert row["piece_ids"] == ids and row["decoded"] == model.decode(ids)
 
 
+def test_corpus_holds_ids_and_decoded_text(spark, docs):
+    model = SentencePieceProcessor(model_file=MODEL)
+    for row in corpus_pipeline.encoded(spark, docs, "").collect():
+        ids = model.encode(row["text"] or "")
+        assert row["piece_ids"] == ids and row["decoded"] == model.decode(ids)
+
+
 def test_shared_lines(spark):
     texts = [f"{_prose(k, 20)}\n  menu \t\r\n{'short' if k < 9 else _prose(k + 50, 2)}" for k in range(12)] + [None, "", "menu"]
     rows = [(k, t, "en", f"s{k}", "r", "i", 1, 2) for k, t in enumerate(texts)]
