@@ -10,6 +10,10 @@
 * ``pieces``    - SentencePiece ids for whole texts, and back.
 * ``lines``     - removal of lines that many sites share.
 * ``neighbours``- nearest neighbours by inner product.
+* ``hosts``     - quality rules judged by host.
+* ``phrases``   - phrases that stand out in each language.
+* ``alignment`` - how two tokenizers cut the same text.
 * ``groups``    - shared helpers: tiles of large groups, connected components.
+* ``hot_keys``, ``batches`` - joins by very frequent keys; slices of text of bounded size.
 * ``queries``   - the operators applied to the stored tables.
 """

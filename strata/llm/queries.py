@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import chat, pieces
+from strata.llm.alignment import align_tokenizers
+from strata.llm.hosts import judge_by_host
 from strata.llm.lattice import lattice_duplicates
 from strata.llm.lines import remove_shared_lines
 from strata.llm.mixing import fit_rates
 from strata.llm.neighbours import nearest_neighbours
+from strata.llm.phrases import collocations
 from strata.llm.quality import judge_quality
 from strata.llm.sharding import contiguous_shards
 from strata.llm.simhash import simhash_duplicates
@@ -144,3 +147,19 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """For every twentieth embedding the twenty others with the largest inner product."""
     vectors = _table(spark, root, "embeddings")
     return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def documents_by_host_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with their measures and whether they and their host pass the quality rules."""
+    return judge_by_host(_table(spark, root, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's phrases that stand out most among those found a hundred times."""
+    return collocations(_table(spark, root, "documents"), support=100, top=2000)
+
+
+def tokenizer_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut each document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return align_tokenizers(_table(spark, root, "documents"), *files)
