@@ -245,7 +245,7 @@ def collocations(
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (
         without_fragments(scored(counts), percent)
-        .withColumn("rank", F.row_number().over(best).cast("long"))
+        .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= top)
-        .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+        .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
     )
