@@ -30,12 +30,22 @@ from strata.llm.hot_keys import join_counted
 
 MARK = "▁"
 HEAD_PAIRS = 1 << 19
+# Chunks that are encoded as one text.
+JOINED = 2000
+SPACED = re.compile(r"\s ")
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
 def chunks(text: str) -> list[str]:
-    """A space and the text, cut before every space that follows anything but white space."""
-    return re.split(r"(?<=\S)(?= )", f" {text}") if text else []
+    """The text after a space, cut before every space that follows anything but white space.
+
+    Each chunk thus begins with a space, which is left out here.
+    """
+    if not text:
+        return []
+    if text[0] == " " or SPACED.search(text):
+        return [chunk[1:] for chunk in re.split(r"(?<=\S)(?= )", f" {text}")]
+    return text.split(" ")
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -63,10 +73,32 @@ class Tokenizers:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace(MARK, " ").encode()
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both for chunks, which begin with a space.  The pieces' model adds that one itself."""
-        a = [code.ids for code in self.a.encode_batch(words, add_special_tokens=False)]
-        return a, [ids or [self.mark] for ids in self.b.encode([w[1:] for w in words], num_threads=1)]
+    def encode(self, words: list[str]) -> Iterator[tuple[list[int], list[int], list[int], list[int], list[bool]]]:
+        """Ids of both for some chunks that follow each other, the bytes in each token, and which chunks keep theirs.
+
+        A chunk that a tokenizer changes can't be aligned; one token on either side stands for it.
+        """
+        text = " ".join(words)
+        a = self.a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
+        b = self.b.encode(text) or [self.mark]
+        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        raw = f" {text}".encode()
+        if b"".join(a_parts) == raw == b"".join(b_parts):
+            yield a, b, list(map(len, a_parts)), list(map(len, b_parts)), [True] * len(words)
+        elif len(words) == 1:
+            yield [0], [0], [len(raw)], [len(raw)], [False]
+        else:
+            yield from self.encode(words[: len(words) // 2])
+            yield from self.encode(words[len(words) // 2 :])
+
+
+def blocks(words: list[str]) -> Iterator[list[str]]:
+    """Runs of chunks that can be encoded as one text: none but the last ends with white space."""
+    start = 0
+    for k, word in enumerate(words, 1):
+        if k - start == JOINED or k == len(words) or not word or word[-1].isspace():
+            yield words[start:k]
+            start = k
 
 
 @lru_cache(maxsize=2)
@@ -84,18 +116,13 @@ class ChunkTable:
     """
 
     def __init__(self, words: list[str], both: Tokenizers):
-        a, b = both.encode(words)
-        texts = [w.encode() for w in words]
-        a_parts, b_parts = [[both.a_bytes[i] for i in ids] for ids in a], [[both.b_bytes[i] for i in ids] for ids in b]
-        self.whole = np.array([b"".join(x) == t == b"".join(y) for x, y, t in zip(a_parts, b_parts, texts)], dtype=bool)
-        # Chunks whose bytes differ can't be aligned, and one token on either side stands for them.
-        for k in np.flatnonzero(~self.whole):
-            a[k], b[k], a_parts[k], b_parts[k] = [0], [0], [texts[k]], [texts[k]]
-        ends_of = lambda parts: np.cumsum(np.fromiter(map(len, chain.from_iterable(parts)), np.int64))
-        a_ends, b_ends = ends_of(a_parts), ends_of(b_parts)
-        a_ids = np.fromiter(chain.from_iterable(a), np.int64, len(a_ends))
-        b_ids = np.fromiter(chain.from_iterable(b), np.int64, len(b_ends))
-        chunk_ends = np.cumsum([len(t) for t in texts])
+        encoded = [part for block in blocks(words) for part in both.encode(block)]
+        a_ids, b_ids, a_sizes, b_sizes, whole = (
+            np.fromiter(chain.from_iterable(part), np.int64) for part in (zip(*encoded) if encoded else [()] * 5)
+        )
+        self.whole = whole.astype(bool)
+        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        chunk_ends = np.cumsum([len(w.encode()) + 1 for w in words])
         common = np.intersect1d(a_ends, b_ends, assume_unique=True)
         # Between two ends of either side lies one token of each, and every overlapping pair has one such stretch.
         stretches = np.union1d(a_ends, b_ends)
