@@ -189,17 +189,33 @@ def silver_teams_promote(spark: SparkSession, root: str, warehouse: str | None =
     return written(spark, silver_table(spark, root, "teams"), "teams", warehouse)
 
 
+class NoMergeKeys(ValueError):
+    """No column name of a table suggests a key to merge its deliveries on."""
+
+
+def inferred_promotion(spark: SparkSession, root: str, table: str) -> tuple[list[str], Promotion]:
+    """The key that the column names of ``table`` suggest, and its deliveries promoted on it without data rules.
+
+    Raises :class:`NoMergeKeys` for a table whose names suggest none.
+    """
+    keys = infer_merge_keys(CONTRACTS[table].columns, PREFIX_KEYS)
+    if not keys:
+        raise NoMergeKeys(f"{table}: no merge keys")
+    return keys, promote(table, _landed_bronze(spark, root, table, _dt.date.today()), keys=keys, checked=False)
+
+
+def upsert_inferred_keys(spark: SparkSession, root: str, table: str, warehouse: str | None = None) -> DataFrame:
+    """Silver ``table`` promoted on the key that its column names suggest, as :func:`inferred_promotion` finds it."""
+    return written(spark, inferred_promotion(spark, root, table)[1], table, warehouse)
+
+
 def race_upsert_inferred_keys(spark: SparkSession, root: str) -> DataFrame:
     """Silver race promoted on the name-inferred key (raceId, circuitId).
 
     The inferred key is wider than the real one, so a race whose circuit was
     corrected keeps both versions; this shows the cost of key inference.
     """
-    bronze = _landed_bronze(spark, root, "race")
-    keys = infer_merge_keys(bronze.columns, PREFIX_KEYS)
-    if keys is None:
-        raise ValueError("no merge key can be inferred for race")
-    return written(spark, promote("race", bronze, keys=keys), "race")
+    return upsert_inferred_keys(spark, root, "race")
 
 
 def silver_backfill_dates(
@@ -251,16 +267,23 @@ def silver_cleanse_inferred_keys(spark: SparkSession, root: str, warehouse: str
     base = table_root(spark, warehouse)
     parts = []
     for table in SILVER_ORDER:
-        bronze = _landed_bronze(spark, root, table, _dt.date.today())
-        keys = infer_merge_keys(CONTRACTS[table].columns, PREFIX_KEYS)
-        if keys:
-            promotion = promote(table, bronze, keys=keys, checked=False)
-            row = _tally(spark, root, table, promotion, written(spark, promotion, table, base))
-        else:
+        try:
+            keys, promotion = inferred_promotion(spark, root, table)
+        except NoMergeKeys:
+            keys, error = None, "no merge keys"
             row = spark.range(1).selectExpr(f"'{table}' AS table_name", "0L AS drops_passed", "0L AS drops_failed", "0L AS silver_rows")
+        else:
+            error = None
+            row = _tally(spark, root, table, promotion, written(spark, promotion, table, base))
         named = F.array(*map(F.lit, keys)) if keys else F.lit(None)
-        error = F.lit(None if keys else "no merge keys").cast("string")
         parts.append(
-            row.select("table_name", named.cast("array<string>").alias("merge_keys"), "drops_passed", "drops_failed", "silver_rows", error.alias("error"))
+            row.select(
+                "table_name",
+                named.cast("array<string>").alias("merge_keys"),
+                "drops_passed",
+                "drops_failed",
+                "silver_rows",
+                F.lit(error).cast("string").alias("error"),
+            )
         )
     return reduce(DataFrame.unionByName, parts)

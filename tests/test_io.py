@@ -7,15 +7,16 @@ import os
 import time
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.lineage import with_lineage
 from strata.plans.contracts import CONTRACTS
 from strata.plans.gold import fact_results, monthly_top
-from strata.sinks.catalog import create_tables, point_silver
+from strata.sinks.catalog import TableExists, create_tables, point_silver, point_table
 from strata.sinks.tables import empty_partition, export_csv, replace_partition, write_sized
-from strata.sources.files import latest_drop
+from strata.sources.files import EmptyFile, latest_drop, list_landing_files
 from strata.sources.workbook import scan_workbooks
 from strata.streaming.files import stream_csv, stream_to_bronze
 
@@ -160,7 +161,7 @@ def test_monthly_top_keeps_fact_rows_per_race(spark):
 
 
 def test_catalog_tables(spark, workdir):
-    created = create_tables(spark, workdir)
+    created = create_tables(spark, workdir, move=True)
     assert "bronze.results" in created and spark.catalog.tableExists("gold.fact_results")
     version = f"{workdir}/silver/race/v1"
     spark.createDataFrame([(1,)], "raceId bigint").write.parquet(version)
@@ -168,6 +169,32 @@ def test_catalog_tables(spark, workdir):
     assert spark.table("silver.race").count() == 1
 
 
+@pytest.mark.parametrize("move", [False, True])
+def test_creating_tables_keeps_the_rows_of_a_managed_table(spark, workdir, move):
+    create_tables(spark, workdir, move=True)
+    spark.sql("DROP TABLE bronze.results")
+    spark.createDataFrame([(1,), (2,)], "resultId long").write.saveAsTable("bronze.results")
+    try:
+        with pytest.raises(TableExists, match="bronze.results exists as managed table"):
+            create_tables(spark, workdir, move=move)
+        with pytest.raises(TableExists):
+            point_table(spark, "bronze", "results", f"{workdir}/elsewhere")
+        assert spark.table("bronze.results").count() == 2
+    finally:
+        spark.sql("DROP TABLE bronze.results")
+
+
+def test_external_tables_move_only_when_asked(spark, workdir):
+    create_tables(spark, f"{workdir}/old", move=True)
+    spark.createDataFrame([(1, 2)], "raceId long, driverId long").write.parquet(f"{workdir}/old/gold/fact_results")
+    with pytest.raises(TableExists, match="it was left as it is"):
+        create_tables(spark, f"{workdir}/new")
+    assert spark.table("gold.fact_results").count() == 1
+    create_tables(spark, f"{workdir}/new", move=True)
+    assert spark.table("gold.fact_results").count() == 0
+    assert spark.read.parquet(f"{workdir}/old/gold/fact_results").count() == 1
+
+
 def test_lineage_columns_come_last(spark):
     df = spark.createDataFrame([(1,)], "k int")
     out = with_lineage(df, F.lit("f.csv"), F.lit(dt.date(2026, 1, 4)))
@@ -319,3 +346,37 @@ def test_stream_refuses_a_drifted_file(spark, workdir):
         stream_to_bronze(stream_csv(spark, land, contract), table, ckpt, contract).awaitTermination()
     files = {r["input_file_name"] for r in spark.read.parquet(table).collect()}
     assert files == {"pitstop_2026_01_04.csv"}
+
+
+def test_an_empty_newest_file_is_reported(spark, workdir):
+    land = f"{workdir}/land"
+    _write(f"{land}/race_2026_01_04.csv", "raceId\n1\n")
+    _write(f"{land}/race two+_2026_01_11.csv", "")
+    listed = {r["file_name"]: (r["length"], r["drop_date"]) for r in list_landing_files(spark, land).collect()}
+    assert listed == {"race_2026_01_04.csv": (9, dt.date(2026, 1, 4)), "race two+_2026_01_11.csv": (0, dt.date(2026, 1, 11))}
+    for history in (False, True):
+        with pytest.raises(EmptyFile, match=r"race two\+_2026_01_11.csv"):
+            latest_drop(spark, land, history=history)
+    assert latest_drop(spark, land, as_of="2026-01-10").names == ["race_2026_01_04.csv"]
+
+
+def test_catching_up_reads_the_folder_unless_later_files_must_wait(spark, workdir):
+    from strata.plans.bronze import load_csv_drop, read_bronze
+
+    columns = CONTRACTS["race"].columns
+    for day in ("04", "11", "18"):
+        _write(f"{workdir}/land/race_2026_01_{day}.csv", ",".join(columns) + f"\n{int(day)}" + "," * (len(columns) - 1) + "\n")
+    _write(f"{workdir}/land/notes.txt", "not a drop")
+    drop = latest_drop(spark, f"{workdir}/land", glob="*.csv", history=True)
+    assert (drop.paths, drop.files) == ([f"{workdir}/land"], 3)
+    load_csv_drop(spark, "race", f"{workdir}/land", f"{workdir}/bronze", as_of="2026-01-12", history=True)
+    assert {r["raceId"] for r in read_bronze(spark, f"{workdir}/bronze", "race").collect()} == {4, 11}
+    load_csv_drop(spark, "race", f"{workdir}/land", f"{workdir}/bronze", history=True)
+    assert {r["raceId"] for r in read_bronze(spark, f"{workdir}/bronze", "race").collect()} == {4, 11, 18}
+
+
+def test_stream_keeps_line_breaks_inside_quotes(spark, workdir):
+    schema = T.StructType([T.StructField("stop", T.LongType()), T.StructField("note", T.StringType())])
+    _write(f"{workdir}/land/pitstop_2026_01_04.csv", 'stop,note\n1,"two\nlines"\n2,one\n')
+    stream_to_bronze(stream_csv(spark, f"{workdir}/land", schema), f"{workdir}/t", f"{workdir}/c", schema).awaitTermination()
+    assert {(r["stop"], r["note"]) for r in spark.read.parquet(f"{workdir}/t").collect()} == {(1, "two\nlines"), (2, "one")}

@@ -85,6 +85,11 @@ def test_inferred_keys(spark, season):
     assert sorted((r["raceId"], r["circuitId"]) for r in races) == [(1, 1), (1, 2), (2, 1)]
 
 
+def test_a_table_without_merge_keys_is_refused(spark, season):
+    with pytest.raises(silver.NoMergeKeys, match="teams: no merge keys"):
+        silver.upsert_inferred_keys(spark, season, "teams")
+
+
 def test_single_promotions(spark, season):
     assert [r["name"] for r in silver.silver_constructor_promote(spark, season).collect()] == ["New"]
     snapshot = silver.silver_qualifying_promote(spark, season, load_date="2026-07-01").collect()

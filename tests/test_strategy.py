@@ -64,7 +64,7 @@ def test_results_view_keeps_every_fact(spark, workdir):
 
 
 def test_tables_show_new_partitions(spark, workdir):
-    assert len(create_tables(spark, workdir)) == 22
+    assert len(create_tables(spark, workdir, move=True)) == 22
     for day in (4, 11):
         stop = spark.createDataFrame([(1, 2, 3)], "raceId long, driverId long, stop int")
         stop = stop.withColumns({"date_part": F.lit(dt.date(2026, 1, day)), "input_file_name": F.lit("a.csv")})
