@@ -23,6 +23,7 @@ def latest_by(
     keys: Sequence[str],
     order: Sequence[Column],
     tie_break: bool = True,
+    earliest: bool = False,
 ) -> DataFrame:
     """Per key, the row with the greatest ``order`` values, then greatest columns.
 
@@ -32,6 +33,7 @@ def latest_by(
 
     ``tie_break=False`` skips the column-by-column rule when the caller knows
     that rows tied on ``order`` are identical (any one of them will do).
+    ``earliest=True`` takes the least ``order`` values instead; ties are settled alike.
 
     Implemented as ``row_number() = 1`` over the key: Spark turns the filter
     into a per-key group limit that also runs map-side before the shuffle, so
@@ -42,7 +44,8 @@ def latest_by(
     names = [f"_o{i}" for i in range(len(order))]
     ranked = df.where(~any_null(keys)).select(*cols, *[o.alias(n) for o, n in zip(order, names)])
     ties = [F.col(c).desc_nulls_last() for c in cols] if tie_break else []
-    w = Window.partitionBy(*keys).orderBy(*[F.col(n).desc_nulls_last() for n in names], *ties)
+    first = [F.col(n).asc_nulls_last() if earliest else F.col(n).desc_nulls_last() for n in names]
+    w = Window.partitionBy(*keys).orderBy(*first, *ties)
     return ranked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
@@ -76,8 +79,9 @@ def latest_rows(
     df: DataFrame,
     keys: Sequence[str],
     file_column: str | None = "src_file",
+    earliest: bool = False,
 ) -> DataFrame:
-    """Current rows: per key, the row of the file with the latest name date.
+    """Current rows: per key, the row of the file with the latest name date, or with the earliest.
 
     Files are ordered by the date in their name, then by name; without a file
     column only the column-by-column tie rule applies.
@@ -86,4 +90,4 @@ def latest_rows(
         return latest_by(df, keys, [])
     cols = df.columns
     dated = per_file(df, file_column, _file_date=name_date(F.col(file_column)))
-    return latest_by(dated, keys, [F.col("_file_date"), F.col(file_column)]).select(*cols)
+    return latest_by(dated, keys, [F.col("_file_date"), F.col(file_column)], earliest=earliest).select(*cols)

@@ -155,7 +155,7 @@ def promote_drops(
             )
         )
         report = report.unionByName(conflicts)
-    report = _stored(report)
+    report = stored(report, "deliveries")
     broken = F.sum(F.when(F.col("rule") != "rows", F.col("violations")).otherwise(0))
     drops = (
         report.groupBy(*drop_columns)
@@ -168,10 +168,11 @@ def promote_drops(
     return Promotion(table=table, report=report.where(F.col("rule") != "rows"), drops=drops, applied=applied)
 
 
-def _stored(report: DataFrame) -> DataFrame:
-    path = f"{table_root(report.sparkSession)}/deliveries"
-    report.write.parquet(path)
-    return report.sparkSession.read.schema(report.schema).parquet(path)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the session's checkpoint folder and read back."""
+    path = f"{table_root(df.sparkSession)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def of_deliveries(rows: DataFrame, deliveries: DataFrame, how: str = "left_semi") -> DataFrame:

@@ -64,15 +64,50 @@ def _exact_points() -> Column:
     return F.sum(F.coalesce(F.col("points"), F.lit(0.0)).cast("decimal(20,6)"))
 
 
-def driver_season_standings(spark: SparkSession, root: str) -> DataFrame:
-    """Drivers ranked per season by points, with wins and races started."""
-    rows = _results_with_races(spark, root).where(F.col("driverId").isNotNull())
-    per_driver = rows.groupBy("year", "driverId").agg(
+def _driver_standings(rows: DataFrame) -> DataFrame:
+    """``year``, ``driverId``, exact ``points``, ``wins``, ``races`` and ``rank`` over results with their year."""
+    per_driver = rows.where(F.col("driverId").isNotNull()).groupBy("year", "driverId").agg(
         _exact_points().alias("points"),
         F.count_if(F.col("position") == 1).alias("wins"),
         F.count_distinct("raceId").alias("races"),
     )
-    return _rank_by_points(per_driver).select("year", "driverId", F.col("points").cast("double"), "wins", "races", "rank")
+    return _rank_by_points(per_driver)
+
+
+def driver_season_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers ranked per season by points, with wins and races started."""
+    standings = _driver_standings(_results_with_races(spark, root))
+    return standings.select("year", "driverId", F.col("points").cast("double"), "wins", "races", "rank")
+
+
+def standings_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers whose season points or rank changed through corrections of results delivered later.
+
+    ``first_points`` and ``first_rank`` rest on each result as first delivered.  A driver without
+    corrections of their own appears too if those of others moved the rank.
+    """
+    races = current(spark, root, "race").where("year IS NOT NULL").select("raceId", "year")
+    races = broadcast_if_small(races, bound=read_landed(spark, root, "race"))
+    delivered = latest_rows(read_landed(spark, root, "results"), CONTRACTS["results"].key, earliest=True)
+    first = _driver_standings(delivered.join(races, "raceId")).select(
+        "year", "driverId", F.col("points").alias("first_points"), F.col("rank").alias("first_rank")
+    )
+    today = _driver_standings(_results_with_races(spark, root)).select("year", "driverId", "points", "rank")
+    led = lambda rank: F.coalesce(F.col(rank) == 1, F.lit(False))
+    changed = ~F.col("first_points").eqNullSafe(F.col("points")) | ~F.col("first_rank").eqNullSafe(F.col("rank"))
+    return (
+        first.join(today, ["year", "driverId"], "full")
+        .where(changed)
+        .select(
+            "year",
+            "driverId",
+            F.col("first_points").cast("double"),
+            "first_rank",
+            F.col("points").cast("double"),
+            "rank",
+            (led("first_rank") != led("rank")).alias("title_change"),
+        )
+    )
 
 
 def constructor_season_standings(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.columns import files_for_rows, name_date, utc_date
+from strata.functions.columns import NULL_TOKEN, files_for_rows, name_date, utc_date
 from strata.operators.merge import infer_merge_keys
 from strata.operators.profile import column_profile, token_profile
 from strata.plans.contracts import CONTRACTS, FILE_TABLES, LINEAGE, PREFIX_KEYS
@@ -132,3 +132,31 @@ def pitstop_late_files(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("newer_date") > F.col("drop_date"))
         .select("src_file", "drop_date", "landed_at", "newer_date")
     )
+
+
+NAMED_COLUMNS = {"race": ["name"], "circuits": ["name", "location", "country"], "constructor": ["name", "nationality"]}
+
+
+def standard_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every spelling of a name, how many cells hold it, and the one form that reports should use.
+
+    Spellings that differ in case or white space only are one name.  Its standard form is the tidied spelling that most
+    cells have, and of equally frequent ones the greatest, which prefers mixed case to capitals.
+    """
+    cells = None
+    for table, columns in NAMED_COLUMNS.items():
+        texts = F.inline(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in columns)))
+        part = read_landed(spark, root, table).select(F.lit(table).alias("table_name"), texts)
+        cells = part if cells is None else cells.unionByName(part)
+    column = ["table_name", "column_name"]
+    tidy = F.btrim(F.regexp_replace("spelling", r"(?U)\s+", " "))
+    spellings = (
+        cells.where("spelling IS NOT NULL")
+        .groupBy(*column, "spelling")
+        .agg(F.count(F.lit(1)).alias("cells"))
+        .withColumn("tidy", F.when((F.col("spelling") != NULL_TOKEN) & (tidy != ""), tidy))
+        .withColumn("same", F.lower("tidy"))
+    )
+    forms = spellings.where("tidy IS NOT NULL").groupBy(*column, "same", "tidy").agg(F.sum("cells").alias("n"))
+    standard = forms.groupBy(*column, "same").agg(F.max(F.struct("n", "tidy"))["tidy"].alias("standard_name"))
+    return spellings.join(standard, [*column, "same"], "left").select(*column, "spelling", "cells", "standard_name")

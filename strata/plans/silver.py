@@ -118,14 +118,14 @@ def _landed_bronze(spark: SparkSession, root: str, table: str, load_date=None) -
     return bronze_from_landed(read_landed(spark, root, source), table, run_timestamp(), load_date)
 
 
-def _parents(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def parent_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_landed(spark, root, name) for name in ("race", "drivers", "constructor")}
 
 
 def silver_table(spark: SparkSession, root: str, table: str, load_date=None) -> Promotion:
     """Silver ``table`` built from every landed delivery, starting from empty."""
     bronze = _landed_bronze(spark, root, table, load_date)
-    parents = _parents(spark, root) if table == "results" else None
+    parents = parent_tables(spark, root) if table == "results" else None
     return promote(table, bronze, parents)
 
 
@@ -230,7 +230,7 @@ def silver_backfill_dates(
     if dates is not None:
         wanted = [F.lit(str(d)).cast("date") for d in dates]
         bronze = bronze.where(F.col("date_part").isin(*wanted))
-    return written(spark, promote("results", bronze, _parents(spark, root)), "results")
+    return written(spark, promote("results", bronze, parent_tables(spark, root)), "results")
 
 
 def _tally(spark: SparkSession, root: str, table: str, promotion: Promotion, silver: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ the sport keeps small however many races there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import broadcast_if_small
-from strata.plans.analytics import current
+from strata.plans.analytics import championship_progression, current
 from strata.plans.landed import read_landed
 
 
@@ -92,3 +92,148 @@ def teammate_comparison(spark: SparkSession, root: str) -> DataFrame:
             ahead("quali", "b", "a"),
         )
     )
+
+
+def _stops(spark: SparkSession, root: str) -> DataFrame:
+    """The laps on which each driver stopped, once each."""
+    return current(spark, root, "pitstop").where("lap IS NOT NULL").select("raceId", "driverId", "lap").distinct()
+
+
+def race_overtakes(spark: SparkSession, root: str) -> DataFrame:
+    """How often each driver overtook another on track in each race, and was overtaken.
+
+    Two drivers swap places between two laps on neither of which one of them stopped.  The drivers on a
+    lap are compared within one row, so no row per pair is ever made.
+    """
+    by_lap = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    laps = current(spark, root, "laptimes").select(
+        *("raceId", "driverId", "lap", "position"),
+        F.when(F.lag("lap").over(by_lap) == F.col("lap") - 1, F.lag("position").over(by_lap)).alias("before"),
+    )
+    # A stop rules out the step to its lap and the one from it.
+    slowed = _stops(spark, root).select("raceId", "driverId", F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
+    laps = laps.join(slowed.distinct().withColumn("slowed", F.lit(True)), ["raceId", "driverId", "lap"], "left")
+    fair = F.col("slowed").isNull() & F.col("before").isNotNull() & F.col("position").isNotNull()
+    entry = F.struct("driverId", F.when(fair, F.col("before")).alias("before"), F.when(fair, F.col("position")).alias("now"))
+    swaps = lambda a, sign: F.size(
+        F.filter("field", lambda b: ((a["before"] - b["before"]) * sign > 0) & ((a["now"] - b["now"]) * sign < 0))
+    ).cast("long")
+    counts = F.transform(
+        "field", lambda a: F.struct(a["driverId"].alias("driverId"), swaps(a, 1).alias("overtakes"), swaps(a, -1).alias("overtaken"))
+    )
+    return (
+        laps.groupBy("raceId", "lap")
+        .agg(F.collect_list(entry).alias("field"))
+        .select("raceId", F.inline(counts))
+        .groupBy("raceId", "driverId")
+        .agg(F.sum("overtakes").alias("overtakes"), F.sum("overtaken").alias("overtaken"))
+    )
+
+
+def pit_undercut_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Stops made before the rival directly ahead stopped, and whether they won the place.
+
+    The order is read on the lap after the rival's own stop.  An attempt ends there, so a driver who stops again
+    before that has made none.
+    """
+    places = current(spark, root, "laptimes").where("position IS NOT NULL").select("raceId", "driverId", "lap", "position")
+    stops = _stops(spark, root)
+    of_race = stops.groupBy("raceId", "driverId").agg(F.collect_list("lap").alias("stops"))
+    before = places.select("raceId", "driverId", (F.col("lap") + 1).alias("stop_lap"), "position")
+    ahead = before.select("raceId", F.col("driverId").alias("rivalId"), "stop_lap", (F.col("position") + 1).alias("position"))
+    rival_stops = of_race.select("raceId", F.col("driverId").alias("rivalId"), F.col("stops").alias("rival_stops"))
+    tries = (
+        stops.withColumnRenamed("lap", "stop_lap")
+        .join(before, ["raceId", "driverId", "stop_lap"])
+        .join(ahead, ["raceId", "stop_lap", "position"])
+        .join(of_race, ["raceId", "driverId"])
+        .join(rival_stops, ["raceId", "rivalId"])
+        .withColumn("rival_stop_lap", F.array_min(F.filter("rival_stops", lambda lap: lap >= F.col("stop_lap"))))
+        .where("rival_stop_lap > stop_lap")
+        .where(~F.exists("stops", lambda lap: (lap > F.col("stop_lap")) & (lap <= F.col("rival_stop_lap") + 1)))
+        .select("raceId", "driverId", "stop_lap", "rivalId", "rival_stop_lap", (F.col("rival_stop_lap") + 1).alias("lap"))
+    )
+    own = places.withColumnRenamed("position", "own")
+    other = places.select("raceId", F.col("driverId").alias("rivalId"), "lap", F.col("position").alias("other"))
+    return tries.join(own, ["raceId", "driverId", "lap"], "left").join(other, ["raceId", "rivalId", "lap"], "left").select(
+        *("raceId", "driverId", "stop_lap", "rivalId", "rival_stop_lap"),
+        F.when(F.col("own") != F.col("other"), F.col("own") < F.col("other")).alias("succeeded"),
+    )
+
+
+def _leads(spans: DataFrame, races: DataFrame) -> DataFrame:
+    """``races`` with the ``best`` total after each, the ``driverId`` that has it and the ``second`` best.
+
+    ``spans`` holds each driver's ``total`` from race ``first`` to ``last`` of the ``year``.  A span is cut into
+    aligned blocks of one, two, four and more races.  A block keeps its two best totals, and each race looks at
+    the one block of each size that it lies in.  So the drivers are never listed for every race.
+    """
+    longest = races.agg(F.max("nth")).first()[0] or 1
+    sizes = [1 << k for k in range(int(longest).bit_length())]
+
+    def cut(size: int) -> list[Column]:
+        low, high = F.ceil(F.col("first") / size), F.floor((F.col("last") + 1) / size)
+        block = lambda number: F.struct(F.lit(size).alias("size"), number.cast("long").alias("block"))
+        return [F.when((low < high) & (low % 2 == 1), block(low)), F.when((low < high) & (high % 2 == 1), block(high - 1))]
+
+    blocks = F.array_compact(F.array(*(b for size in sizes for b in cut(size))))
+    best = Window.partitionBy("year", "size", "block").orderBy(F.desc("total"), "driverId")
+    kept = (
+        spans.where("first <= last")
+        .select("year", "driverId", "total", F.explode(blocks).alias("b"))
+        .select("year", "driverId", "total", "b.size", "b.block")
+        .withColumn("place", F.row_number().over(best))
+        .where("place <= 2")
+        .drop("place")
+    )
+    around = F.array(*(F.struct(F.lit(s).alias("size"), F.floor(F.col("nth") / s).cast("long").alias("block")) for s in sizes))
+    totals = F.reverse(F.array_sort(F.collect_list(F.struct("total", "driverId"))))
+    return (
+        races.select("*", F.explode(around).alias("b"))
+        .select(*races.columns, "b.size", "b.block")
+        .join(kept, ["year", "size", "block"])
+        .groupBy(*races.columns)
+        .agg(totals.alias("t"))
+        .select(*races.columns, F.get("t", F.lit(0))["driverId"].alias("driverId"), F.get("t", F.lit(0))["total"].alias("best"), F.get("t", F.lit(1))["total"].alias("second"))
+    )
+
+
+def title_decided_race(spark: SparkSession, root: str) -> DataFrame:
+    """The race of each season after which nobody could catch the leader any more.
+
+    A race is worth the most points that one driver can win in it.  Seasons that were open to the end have no such
+    race, and seasons without a points system are left out.
+    """
+    exact = "decimal(20,6)"
+    scores = championship_progression(spark, root).where("date IS NOT NULL")
+    scores = scores.select("year", "driverId", "raceId", "date", F.col("race_points").cast(exact).alias("points"))
+    in_season = Window.partitionBy("year").orderBy("date", "raceId")
+    races = scores.select("year", "date", "raceId").distinct().withColumn("nth", F.row_number().over(in_season))
+    races = races.select("year", "raceId", "nth")
+    seasons = races.groupBy("year").agg(F.max("nth").cast("long").alias("races"))
+    career = Window.partitionBy("year", "driverId").orderBy("nth")
+    entered = scores.join(races, ["year", "raceId"]).join(broadcast_if_small(seasons), "year")
+    spans = entered.select(
+        "year",
+        "driverId",
+        F.sum("points").over(career).cast(exact).alias("total"),
+        F.col("nth").alias("first"),
+        (F.coalesce(F.lead("nth").over(career), F.col("races") + 1) - 1).alias("last"),
+    )
+    before = entered.groupBy("year", "driverId").agg((F.min("nth") - 1).alias("last"))
+    before = before.select("year", "driverId", F.lit(0).cast(exact).alias("total"), F.lit(1).alias("first"), "last")
+    worth = read_landed(spark, root, "scoring").select(
+        F.col("season").cast("int").alias("year"),
+        (F.array_max("points_by_position") + F.coalesce("fastest_lap_points", F.lit(0.0))).cast(exact).alias("worth"),
+    )
+    seasons = seasons.join(broadcast_if_small(worth.where("worth IS NOT NULL")), "year")
+    lead = F.col("best") - F.col("second")
+    decided = (
+        _leads(spans.unionByName(before), races)
+        .join(broadcast_if_small(seasons), "year")
+        .withColumn("races_left", F.col("races") - F.col("nth"))
+        .where(F.col("second").isNull() | (lead > F.col("worth") * F.col("races_left")))
+        .groupBy("year")
+        .agg(F.min_by(F.struct("raceId", "driverId", "races_left", lead.cast("double").alias("lead")), "nth").alias("d"))
+    )
+    return seasons.join(decided, "year", "left").select("year", "races", "d.raceId", "d.driverId", "d.races_left", "d.lead")
