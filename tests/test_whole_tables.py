@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from strata.plans import accounts, analytics, profiles, strategy
+from strata.plans import accounts, analytics, forecast, profiles, strategy
 from tests.helpers import assert_same_rows
 
 SCALES = ["sf0.001", "odd"]
@@ -227,3 +228,25 @@ def test_every_row_is_accounted_for(spark, tables):
             last[driver] = file
     loose = {tuple(r.values()) for r in tables["drivers"] if r["driverId"] is None and not found["drivers", r["src_file"]]["refused"]}
     assert sum(r["in_silver"] for (t, _), r in found.items() if t == "drivers") == len(last) + len(loose)
+
+
+def test_podium_forecast_beats_the_average_and_sees_no_outcomes(spark, data_dir, workdir):
+    root = f"{data_dir}/sf0.1"
+    chances = {r["resultId"]: r["probability"] for r in forecast.podium_forecast(spark, root).collect()}
+    tables = Tables(root)
+    dates = {r["raceId"]: r["date"] for r in tables.current("race", "raceId")}
+    rows = [r for r in tables.current("results", "resultId") if r["driverId"] is not None and dates.get(r["raceId"])]
+    podium = lambda r: r["position"] in (1, 2, 3)
+    past, coming = ([r for r in rows if (str(dates[r["raceId"]]) >= "2017-01-01") == late] for late in (False, True))
+    assert set(chances) == {r["resultId"] for r in coming} and all(0 <= p <= 1 for p in chances.values())
+    share = sum(map(podium, past)) / len(past)
+    error = lambda chance: sum((chance(r) - podium(r)) ** 2 for r in coming)
+    assert error(lambda r: chances[r["resultId"]]) < 0.85 * error(lambda r: share)
+
+    late = [k for k, d in dates.items() if d and str(d) >= "2017-01-01"]
+    results = spark.read.parquet(f"{root}/results.parquet")
+    blind = results.withColumn("position", F.when(F.col("raceId").isin(late), F.lit(1)).otherwise(F.col("position")))
+    blind.write.parquet(f"{workdir}/results.parquet")
+    spark.read.parquet(f"{root}/race.parquet").write.parquet(f"{workdir}/race.parquet")
+    again = {r["resultId"]: r["probability"] for r in forecast.podium_forecast(spark, workdir).collect()}
+    assert set(again) == set(chances) and all(abs(again[k] - p) < 1e-6 for k, p in chances.items())
