@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from strata.session import ensure_checkpoint_dir
 
 
+# The relative error below which sums of doubles don't get.
+ROUNDING = 1e-13
+
+
 def _rest(cells: DataFrame, first: Sequence[str], second: Sequence[str]) -> DataFrame:
     """Per ``second`` factor what is left of ``v`` once every ``first`` factor has taken its share."""
     shares = cells.groupBy(*first).agg((F.sum("v") / (F.sum("n") + 1)).alias("share"))
@@ -33,7 +37,7 @@ def two_way_effects(
 
     The rows are first summed per pair of keys.  Given the second factor's effects, the first
     factor's follow directly, which leaves a linear system in the second ones.  Conjugate gradients
-    solve it: each step is one pass over the pairs, and only sums reach the driver.
+    solve it until no effect is off by more than about ``tolerance``: each step is one pass over the pairs, and only sums reach the driver.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
@@ -51,12 +55,14 @@ def two_way_effects(
         *second, "n", F.lit(0.0).alias("effect"), F.col("rest").alias("error"), (F.col("rest") / weight).alias("way")
     )
     state = state.checkpoint()
-    start = state.agg(F.sum("error"), F.sum(F.col("error") ** 2 / weight)).first()
+    start = state.agg(F.sum("error"), F.sum(F.col("error") ** 2 / weight), F.max(weight)).first()
     mean, mean_error = 0.0, start[0] or 0.0
     mean_way = mean_error / count
     size = (start[1] or 0.0) + mean_error**2 / count
+    # An equation's error is weighed down by its rows, so many rows ask for a smaller one.  Doubles settle no further.
+    enough = max(tolerance**2 / (start[2] or 1), ROUNDING**2 * size)
     for _ in range(max_steps):
-        if size <= tolerance**2:
+        if size <= enough:
             break
         moved = cells.join(state.select(*second, "way"), second).withColumn("v", F.col("n") * (F.col("way") + mean_way))
         change = _rest(moved, first, second).select(*second, "rest")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from strata.operators.effects import two_way_effects
 
@@ -27,6 +28,23 @@ def test_effects_equal_the_dense_solution(spark):
     assert max(abs(r["effect"] - solution[43 + r["b"]]) for r in seconds) < 1e-7
 
 
+def test_keys_of_many_rows_are_as_exact(spark):
+    # Eight drivers who never change cars, with 4,000 to 32,000 rows each.
+    sizes = [4000 * k for k in range(1, 9)]
+    rows = spark.createDataFrame([(k, n) for k, n in enumerate(sizes)], "k long, n int").selectExpr("k", "explode(sequence(1, n)) AS i")
+    rows = rows.selectExpr("k AS a", "k AS b", "1 + (i * (k + 3)) % (5 + 2 * k) AS y")
+    means = {r["k"]: r["y"] for r in rows.groupBy(F.col("a").alias("k")).agg(F.avg("y").alias("y")).collect()}
+    design = np.zeros((8, 17))
+    design[:, 0] = 1
+    design[range(8), range(1, 9)] = design[range(8), range(9, 17)] = 1
+    weights = np.diag(sizes).astype(float)
+    penalty = np.diag([0.0] + [1.0] * 16)
+    solution = np.linalg.solve(design.T @ weights @ design + penalty, design.T @ weights @ np.array([means[k] for k in range(8)]))
+    firsts, seconds = two_way_effects(rows, "y", ["a"], ["b"], tolerance=1e-6)
+    found = [{r[key]: r["effect"] for r in df.collect()} for key, df in (("a", firsts), ("b", seconds))]
+    assert max(abs(found[i][k] - solution[1 + 8 * i + k]) for i in range(2) for k in range(8)) < 2e-6
+
+
 def test_no_rows(spark):
     firsts, seconds = two_way_effects(spark.createDataFrame([], "a long, b long, y int"), "y", ["a"], ["b"])
     assert firsts.count() == seconds.count() == 0
