@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.joins import broadcast_if_small
 from strata.session import ensure_checkpoint_dir, scratch_dir
 
 TILE_ROWS = 2048
@@ -37,17 +38,18 @@ def stored(df: DataFrame) -> DataFrame:
 def tiles(rows: DataFrame, keys: list[str], item_id: str, size: int = TILE_ROWS) -> DataFrame:
     """Pack the rows that share ``keys`` into tiles, so that every two of them meet.
 
-    A group of more than about ``size`` rows is dealt into parts, and each two parts
+    A group of more than about ``size`` rows is dealt into parts before it is shuffled, and each two parts
     form a tile of their own: no task ever holds a whole large group.  The result
     has one row per tile with ``same`` (the tile holds one part) and ``items``, a list
     of structs of the other columns plus ``first`` (the row is of the lower part).
     In a tile of two parts only pairs across them are new.  Groups of one row vanish.
     """
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     payload = [c for c in rows.columns if c not in keys]
+    # Only the large groups need a size, so the others' rows are shuffled once, into their tiles.
+    large = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > size)
     dealt = (
-        rows.join(sizes, keys)
-        .withColumn("_parts", F.ceil(F.col("_n") / size))
+        rows.join(broadcast_if_small(checkpointed(large)), keys, "left")
+        .withColumn("_parts", F.coalesce(F.ceil(F.col("_n") / size), F.lit(1).cast("long")))
         .withColumn("_part", F.pmod(F.xxhash64(item_id), F.col("_parts")))
         .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
         .withColumn("_low", F.least("_part", "_other"))
@@ -76,6 +78,13 @@ def roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _joined(links: DataFrame, lowest: DataFrame, n: int) -> DataFrame:
+    """``links`` with the row of ``lowest`` for their ``u``; ids with more than a thousandth of the ``n`` links are broadcast."""
+    hot = F.col("links") * 1000 > n
+    few = F.broadcast(lowest.where(hot))
+    return links.join(few, "u").unionByName(links.join(lowest.where(~hot), "u"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component_id`` (smallest id reachable) for every id on a link.
 
@@ -86,18 +95,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = checkpointed(
         links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     )
-    before = None
+    before, n = None, edges.count()
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("links"))
+        lowest = lowest.select("u", F.least("u", "m").alias("m"), "links")
+        larger = _joined(both.where("v > u"), lowest, n).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = larger.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("links"))
+        smaller = _joined(larger, lowest, n).where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = checkpointed(smaller.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct())
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if now == before:
             break
-        before = now
+        before, n = now, now[0]
     ids = edges.select(F.col("u").alias("id"), F.col("v").alias("component_id"))
     return ids.unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component_id")).distinct())
 

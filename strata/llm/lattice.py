@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.groups import checkpointed, connected_components, spanning_links, tile_arrays, tiles
+from strata.llm.hot_keys import join_counted
 from strata.llm.vectors import by_length, lists, matrix, usable_vectors
+from strata.operators.joins import broadcast_if_small
 
 
 def nearest_e8(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,10 +127,14 @@ def lattice_duplicates(
     usable = usable_vectors(vectors, id_col, vector_col)
     distinct = checkpointed(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
     units = checkpointed(distinct.mapInArrow(hashed, "id long, copies long, unit array<double>, cells array<long>"))
-    cells = units.select("id", "unit", F.posexplode("cells").alias("place", "cell")).select(
-        "id", "unit", F.size("unit").alias("length"), F.floor(F.col("place") / (blocks + 1)).alias("table"), "cell"
+    # Most cells hold one vector, so ids alone find the others, and only their vectors are sent to cells.
+    cell = ["length", "table", "cell"]
+    cells = units.select("id", F.size("unit").alias("length"), F.posexplode("cells").alias("place", "cell")).select(
+        "id", "length", F.floor(F.col("place") / (blocks + 1)).alias("table"), "cell"
     )
-    links = tiles(cells, ["length", "table", "cell"], "id").mapInArrow(joined, "a long, b long")
+    shared = checkpointed(cells.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*cell))
+    met = cells.join(broadcast_if_small(shared), cell, "left_semi").join(units.select("id", "unit"), "id")
+    links = tiles(met, cell, "id").mapInArrow(joined, "a long, b long")
     components = checkpointed(connected_components(links))
     members = components.join(units.select("id", "copies", "unit"), "id")
     counts = tiles(members, ["component_id"], "id").mapInArrow(counted, "id long, n long")
@@ -138,11 +144,12 @@ def lattice_duplicates(
         .join(totals, "id", "left")
         .select(
             "vector",
+            "copies",
             F.coalesce("component_id", "id").alias("component_id"),
             (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
         )
     )
-    found = usable.join(classes, "vector").select("id", "component_id", "n_links")
+    found = join_counted(usable, classes, "vector", "copies").select("id", "component_id", "n_links")
     return (
         vectors.select(F.col(id_col).cast("long").alias("id"))
         .join(found, "id", "left")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.groups import checkpointed, connected_components, spanning_links, stored, tile_arrays, tiles
+from strata.llm.hot_keys import join_counted
 
 BITS = 64
 HASH_SEED = 42
@@ -105,7 +106,7 @@ def simhash_duplicates(
     pivots = [_signed(int(x)) for x in rng.integers(0, 2**BITS, size=PIVOTS, dtype=np.uint64)]
     distinct = checkpointed(
         prints.groupBy("fingerprint")
-        .agg(F.min("id").alias("id"))
+        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
         .withColumn(
             "pivots",
             F.array(*(F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(p))).cast("byte") for p in pivots)),
@@ -135,11 +136,11 @@ def simhash_duplicates(
     links = tiles(keyed, ["pair", "bits"], "id").mapInArrow(joined, "a long, b long")
     components = connected_components(links)
     classes = (
-        distinct.select("fingerprint", "id")
+        distinct.select("fingerprint", "id", "copies")
         .join(components, "id", "left")
-        .select("fingerprint", F.coalesce("component_id", "id").alias("component_id"))
+        .select("fingerprint", "copies", F.coalesce("component_id", "id").alias("component_id"))
     )
-    return prints.join(classes, "fingerprint").select(
+    return join_counted(prints, classes, "fingerprint", "copies").select(
         F.col("id").alias(id_col),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         "component_id",
