@@ -188,24 +188,25 @@ def judge_quality(
     text_col: str = "text",
     lang_col: str = "lang",
     quantile: float = 0.998,
-    slack: float = 1.15,
+    held_out: int = 2,
 ) -> DataFrame:
     """``row``, the id, ``lang``, ``perplexity``, ``limit`` and ``accepted`` of every document.
 
-    ``trusted`` holds the ids of the documents whose text the model learns, all of them.
-    The limit is the given quantile of the trusted documents' perplexity in the same
-    language, times ``slack``, because the model has seen those texts; a language without trusted documents, null too, uses all of them.
+    ``trusted`` holds the ids of good documents.  The model learns the text of all but one in ``held_out``.
+    Those left out read to it like any other document, so the limit is the given quantile of their perplexity in the
+    same language.  A language without any, null too, uses those of all languages.
     ``row`` is a hash of the id and text.
 
-    Texts without characters have no perplexity and are rejected.  Without trusted
+    Texts without characters have no perplexity and are rejected.  Without left-out
     documents there is no limit, and every text with characters is accepted.
     """
     trusted = trusted.select(F.col(id_col).cast("long").alias("id")).where("id IS NOT NULL").distinct()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    model = KneserNey(texts.join(broadcast_if_small(trusted), "id", "left_semi"))
+    left_out = F.pmod(F.xxhash64("id"), F.lit(held_out)) == 0
+    model = KneserNey(texts.join(broadcast_if_small(trusted.where(~left_out)), "id", "left_semi"))
     scores = checkpointed(perplexities(docs, model, id_col, text_col, lang_col))
-    limit = (F.percentile_approx("perplexity", quantile, 10000) * slack).alias("limit")
-    known = scores.join(trusted, "id", "left_semi")
+    limit = F.percentile_approx("perplexity", quantile, 10000).alias("limit")
+    known = scores.join(broadcast_if_small(trusted.where(left_out)), "id", "left_semi")
     general = known.agg(limit).first()[0]
     limits = known.where("lang IS NOT NULL").groupBy("lang").agg(limit)
     bound = F.coalesce("limit", F.lit(general).cast("double"), F.lit(float("inf")))
