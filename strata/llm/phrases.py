@@ -28,9 +28,10 @@ from strata.operators.joins import broadcast_if_small
 SHARDS = 8
 LONGEST = 5
 NO_LANGUAGE = "und"
-# Bits of a key that name the shard.  The others are the phrase's hash.
-SHARD_BITS = 4
-HASHED = np.uint64(2**64 - 2**SHARD_BITS)
+# A key is the first 44 bits of the phrase's hash, then the shard, then zeros, which compress well in the shuffle.
+# Phrases that share a key can only add candidates, and these are counted exactly.
+SHARD_PLACE = np.uint64(16)
+HASHED = np.uint64(2**64 - 2**20)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # A filter has one bit for each value of this many leading bits of a hash: 16 MB in all.
 FILTER_BITS = 27
@@ -122,7 +123,7 @@ def mined(texts: DataFrame, shortest: int, longest: int, shorter: np.ndarray | N
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, part in _by_language(batches):
             words = Words(part.column("text").cast(pa.binary()).to_pylist(), lang)
-            shard = part.column("shard").to_numpy().astype(np.uint64)[words.text]
+            shard = (part.column("shard").to_numpy().astype(np.uint64) << SHARD_PLACE)[words.text]
             hopeful = known = None
             for size, key, whole in words.phrases(longest):
                 if size == shortest - 1:
