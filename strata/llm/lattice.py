@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.groups import checkpointed, connected_components, spanning_links, tile_arrays, tiles
 from strata.llm.hot_keys import join_counted
-from strata.llm.vectors import by_length, lists, matrix, usable_vectors
+from strata.llm.vectors import by_length, lists, matrix, unit_rows, usable_vectors
 from strata.operators.joins import broadcast_if_small
 
 
@@ -43,9 +43,13 @@ def nearest_e8(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cell_keys(unit: np.ndarray, tables: int, blocks: int, width: float, seed: int) -> np.ndarray:
-    """Keys of each unit vector: per table its own cell and those one step away in a block."""
+    """Keys of each unit vector: per table its own cell and those one step away in a block.
+
+    Each table starts its keys elsewhere, so a key stands for a cell of one table.
+    """
     rng = np.random.default_rng(seed)
     mix = rng.integers(1, 2**62, size=(tables, blocks, 8), dtype=np.int64) | 1
+    start = rng.integers(0, 2**62, size=tables, dtype=np.int64)
     scale = np.sqrt(unit.shape[1] / 8) / width
     out = []
     for t in range(tables):
@@ -55,13 +59,13 @@ def cell_keys(unit: np.ndarray, tables: int, blocks: int, width: float, seed: in
             a, c = nearest_e8(unit @ axes * scale)
             own.append((a * mix[t, b]).sum(axis=1))
             near.append((c * mix[t, b]).sum(axis=1))
-        home = np.sum(own, axis=0)
+        home = np.sum(own, axis=0) + start[t]
         out.append([home, *(home - own[b] + near[b] for b in range(blocks))])
     return np.array(out).transpose(2, 0, 1)
 
 
 def _linked_pairs(same: bool, tile: dict[str, np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    unit = tile["unit"]
+    unit = unit_rows(tile["vector"])
     near = unit @ unit.T >= threshold
     if not same:
         near &= tile["first"][:, None] & ~tile["first"][None, :]
@@ -95,12 +99,10 @@ def lattice_duplicates(
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in by_length(whole)):
-            unit = matrix(batch.column("vector"))
-            unit = unit / np.abs(unit).max(axis=1, keepdims=True)
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+            unit = unit_rows(matrix(batch.column("vector")))
             keys = cell_keys(unit, tables, blocks, width, seed).reshape(len(unit), -1)
-            columns = [batch.column("id"), batch.column("copies"), lists(unit), lists(keys)]
-            yield pa.record_batch(columns, ["id", "copies", "unit", "cells"])
+            lengths = pa.array(np.full(len(unit), unit.shape[1], np.int32))
+            yield pa.record_batch([batch.column("id"), lengths, lists(keys)], ["id", "length", "cells"])
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,17 +128,15 @@ def lattice_duplicates(
 
     usable = usable_vectors(vectors, id_col, vector_col)
     distinct = checkpointed(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
-    units = checkpointed(distinct.mapInArrow(hashed, "id long, copies long, unit array<double>, cells array<long>"))
+    hashes = distinct.select("id", "vector").mapInArrow(hashed, "id long, length int, cells array<long>")
     # Most cells hold one vector, so ids alone find the others, and only their vectors are sent to cells.
-    cell = ["length", "table", "cell"]
-    cells = units.select("id", F.size("unit").alias("length"), F.posexplode("cells").alias("place", "cell")).select(
-        "id", "length", F.floor(F.col("place") / (blocks + 1)).alias("table"), "cell"
-    )
+    cell = ["length", "cell"]
+    cells = checkpointed(hashes).select("id", "length", F.explode("cells").alias("cell"))
     shared = checkpointed(cells.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*cell))
-    met = cells.join(broadcast_if_small(shared), cell, "left_semi").join(units.select("id", "unit"), "id")
+    met = cells.join(broadcast_if_small(shared), cell, "left_semi").join(distinct.select("id", "vector"), "id")
     links = tiles(met, cell, "id").mapInArrow(joined, "a long, b long")
     components = checkpointed(connected_components(links))
-    members = components.join(units.select("id", "copies", "unit"), "id")
+    members = components.join(distinct, "id")
     counts = tiles(members, ["component_id"], "id").mapInArrow(counted, "id long, n long")
     totals = counts.groupBy("id").agg(F.sum("n").alias("n"))
     classes = (

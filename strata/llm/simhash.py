@@ -87,6 +87,7 @@ def simhash_duplicates(
     text_col: str = "text",
     shingle_words: int = 4,
     max_bits: int = 4,
+    fields: int | None = None,
     seed: int = 11,
 ) -> DataFrame:
     """One row per document: its id, ``fingerprint`` (hex) and ``component_id``.
@@ -94,13 +95,19 @@ def simhash_duplicates(
     Documents link when their fingerprints differ in at most ``max_bits`` bits, and
     ``component_id`` is the smallest id reachable over links.  Equal fingerprints are
     taken together first.  Distinct ones carry a table of distances to random pivot
-    fingerprints.  Fingerprints cut into ``max_bits + 2`` fields agree on two of them
-    at least if they link, so only those that agree on two fields are compared: pairs
-    whose pivot distances differ too much are discarded and the others verified.
+    fingerprints.  Fingerprints cut into ``fields`` fields (``max_bits + 2`` by default)
+    agree on ``fields - max_bits`` of them at least if they link, so only those that do are
+    compared: pairs whose pivot distances differ too much are discarded and the others verified.
+
+    More fields lose no link either.  With 4 bits, 6 fields give 15 keys of about 21 bits for each
+    fingerprint, which suit up to some hundred million distinct ones; 8 fields give 70 keys of 32
+    bits, so far fewer pairs are compared but more is shuffled.
 
     Null and empty texts have the fingerprint zero and link like any other.  Repeated
     ids count once in the links but keep their rows.  An empty table gives an empty result.
     """
+    if fields is not None and not max_bits < fields <= BITS:
+        raise ValueError(f"fields must be above max_bits ({max_bits}) and at most {BITS}, not {fields}")
     prints = checkpointed(fingerprints(docs, id_col, text_col, shingle_words))
     rng = np.random.default_rng(seed)
     pivots = [_signed(int(x)) for x in rng.integers(0, 2**BITS, size=PIVOTS, dtype=np.uint64)]
@@ -112,11 +119,12 @@ def simhash_duplicates(
             F.array(*(F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(p))).cast("byte") for p in pivots)),
         )
     )
-    edges = np.linspace(0, BITS, max_bits + 3).round().astype(int).tolist()
-    fields = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
+    fields = max_bits + 2 if fields is None else fields
+    edges = np.linspace(0, BITS, fields + 1).round().astype(int).tolist()
+    masks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
     keys = [
-        F.struct(F.lit(k).alias("pair"), F.col("fingerprint").bitwiseAND(F.lit(_signed(a | b))).alias("bits"))
-        for k, (a, b) in enumerate(combinations(fields, 2))
+        F.struct(F.lit(k).alias("pair"), F.col("fingerprint").bitwiseAND(F.lit(_signed(sum(chosen)))).alias("bits"))
+        for k, chosen in enumerate(combinations(masks, fields - max_bits))
     ]
     keyed = distinct.select("*", F.explode(F.array(*keys)).alias("key")).select(
         "key.pair", "key.bits", "id", "fingerprint", "pivots"

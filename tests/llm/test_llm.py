@@ -74,6 +74,21 @@ def test_fingerprint_distance(docs):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {ids[r] for r in root}
 
 
+def test_more_fields_find_the_same_links(spark):
+    words = _prose(7, 300).split()
+    changed = [[*words[:k], "new", *words[k + 1 :]] for k in range(0, 300, 5)]
+    texts = [" ".join(w) for w in changed] + [_prose(k, 60) for k in range(40)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prints = [fingerprint(t, 4) for t in texts]
+    links = [(a, b) for a in range(100) for b in range(a, 100) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    expected = dict(enumerate(roots(100, *np.array(links).T).tolist()))
+    for fields in (5, 8):
+        found = simhash_duplicates(df, fields=fields).collect()
+        assert {r["doc_id"]: r["component_id"] for r in found} == expected
+    with pytest.raises(ValueError, match="fields"):
+        simhash_duplicates(df, fields=4)
+
+
 def test_one_row_stays_of_each_component(spark):
     texts = [_prose(k, 60) for k in range(4)]
     rows = [(None, texts[0]), (None, texts[1]), (5, texts[1]), (7, texts[2]), (7, texts[2]), (7, texts[3]), (None, texts[0])]
@@ -92,6 +107,20 @@ def test_lattice_links(vectors):
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(200, 206))
 
 
+def test_single_precision_vectors(spark):
+    x = np.random.default_rng(8).normal(size=(60, 16)).astype(np.float32)
+    x[30:] = x[:30] + np.float32(0.02)
+    x[5] *= np.float32(1e30)
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<float>")
+    x = x.astype(np.float64)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    found = {r["vec_id"]: r["n_links"] for r in lattice_duplicates(df).collect()}
+    assert [found[k] for k in range(60)] == (near.sum(axis=1) - 1).tolist()
+    for row in nearest_neighbours(df.where("vec_id = 3"), df, k=4).collect():
+        assert row["score"] == pytest.approx(x[3] @ x[row["vec_id"]], rel=1e-12)
+
+
 def test_lattice_finds_pairs_just_above_the_threshold(spark):
     rng = np.random.default_rng(5)
     a, b = rng.normal(size=(2, 3000, 64))
