@@ -6,7 +6,6 @@ import datetime as _dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,5 +77,9 @@ def podium_forecast(spark: SparkSession, root: str, first_date: _dt.date | str =
     )
     rows = VectorAssembler(inputCols=SIGNALS, outputCol="features").transform(described)
     model = LogisticRegression(regParam=1e-4, tol=1e-10, maxIter=200).fit(rows.where("known").select("features", "label"))
-    chances = model.transform(rows.where("NOT known"))
-    return chances.select("resultId", "raceId", "driverId", vector_to_array("probability")[1].alias("probability"))
+    # Plain columns: the model's own transform carries session state that can't always be sent to tasks.
+    score = F.lit(float(model.intercept))
+    for name, weight in zip(SIGNALS, model.coefficients):
+        score = score + F.lit(float(weight)) * F.col(name)
+    chance = 1 / (1 + F.exp(-score))
+    return described.where("NOT known").select("resultId", "raceId", "driverId", chance.alias("probability"))
