@@ -26,7 +26,8 @@ def current(spark: SparkSession, root: str, table: str) -> DataFrame:
     key = list(CONTRACTS[table].key)
     if table == "qualifying":
         return latest_rows(df, key, file_column=None)
-    return latest_rows(df, key)
+    # Races have few laps each, and what follows mostly looks at one race at a time.
+    return latest_rows(df, key, together=["raceId"] if table == "laptimes" else ())
 
 
 def latest_row_per_key(spark: SparkSession, root: str) -> DataFrame:

@@ -16,3 +16,7 @@ def plan(df: DataFrame) -> str:
 def test_podium_forecast_is_made_of_plain_columns(spark, data_dir):
     # Functions of the model may hold what a session can't send to its tasks, once it has used a catalogue.
     assert "UDF" not in plan(forecast.podium_forecast(spark, f"{data_dir}/sf0.001"))
+
+
+def test_race_pace_shuffles_laps_once(spark, data_dir):
+    assert plan(analytics.driver_race_pace(spark, f"{data_dir}/sf0.001")).count(SHUFFLE) == 1
