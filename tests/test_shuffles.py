@@ -20,3 +20,7 @@ def test_podium_forecast_is_made_of_plain_columns(spark, data_dir):
 
 def test_race_pace_shuffles_laps_once(spark, data_dir):
     assert plan(analytics.driver_race_pace(spark, f"{data_dir}/sf0.001")).count(SHUFFLE) == 1
+
+
+def test_gap_chart_shuffles_laps_once(spark, data_dir):
+    assert plan(strategy.race_gap_chart(spark, f"{data_dir}/sf0.001")).count(SHUFFLE) == 1
