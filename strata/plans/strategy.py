@@ -40,13 +40,10 @@ def race_stint_pace(spark: SparkSession, root: str, max_ms: int = 300_000) -> Da
     The lap of a stop is the last of its stint and doesn't count towards the pace, nor do laps
     without a time or over ``max_ms``.
     """
-    laps = current(spark, root, "laptimes").select("raceId", "driverId", "lap", "milliseconds", F.lit(0).alias("stop"))
-    stops = current(spark, root, "pitstop").where("lap IS NOT NULL").select("raceId", "driverId", "lap").distinct()
-    stops = stops.select("*", F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("stop"))
     by_lap = Window.partitionBy("raceId", "driverId").orderBy("lap")
     pace = F.when((F.col("stops_here") == 0) & F.col("milliseconds").between(1, max_ms), F.col("milliseconds"))
     return (
-        laps.unionByName(stops)
+        _laps_and_stops(spark, root, "milliseconds")
         .withColumn("stops_before", F.sum("stop").over(by_lap.rangeBetween(Window.unboundedPreceding, -1)))
         .withColumn("stops_here", F.sum("stop").over(by_lap.rangeBetween(0, 0)))
         .where("stop = 0")
@@ -99,6 +96,17 @@ def _stops(spark: SparkSession, root: str) -> DataFrame:
     return current(spark, root, "pitstop").where("lap IS NOT NULL").select("raceId", "driverId", "lap").distinct()
 
 
+def _beside(laps: DataFrame, rows: DataFrame) -> DataFrame:
+    """Current ``laps`` followed by ``rows``, dealt out by race as the laps are, so that windows see both as they lie."""
+    return laps.unionByName(rows.repartition("raceId"), allowMissingColumns=True)
+
+
+def _laps_and_stops(spark: SparkSession, root: str, column: str) -> DataFrame:
+    """Current laps with ``column`` (``stop`` is 0) and, as rows of their own, the laps of stops (``stop`` is 1)."""
+    laps = current(spark, root, "laptimes").select("raceId", "driverId", "lap", column, F.lit(0).alias("stop"))
+    return _beside(laps, _stops(spark, root).withColumn("stop", F.lit(1)))
+
+
 def race_overtakes(spark: SparkSession, root: str) -> DataFrame:
     """How often each driver overtook another on track in each race, and was overtaken.
 

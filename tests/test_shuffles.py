@@ -24,3 +24,14 @@ def test_race_pace_shuffles_laps_once(spark, data_dir):
 
 def test_gap_chart_shuffles_laps_once(spark, data_dir):
     assert plan(strategy.race_gap_chart(spark, f"{data_dir}/sf0.001")).count(SHUFFLE) == 1
+
+
+def shuffles_of_laps_with_others(df: DataFrame) -> int:
+    """The shuffles that follow once laps and other rows lie together."""
+    after, union, _ = plan(df).partition("Union")
+    assert union
+    return after.count(SHUFFLE)
+
+
+def test_stints_leave_laps_where_they_lie(spark, data_dir):
+    assert shuffles_of_laps_with_others(strategy.race_stint_pace(spark, f"{data_dir}/sf0.001")) == 0
