@@ -114,14 +114,14 @@ def race_overtakes(spark: SparkSession, root: str) -> DataFrame:
     lap are compared within one row, so no row per pair is ever made.
     """
     by_lap = Window.partitionBy("raceId", "driverId").orderBy("lap")
-    laps = current(spark, root, "laptimes").select(
-        *("raceId", "driverId", "lap", "position"),
-        F.when(F.lag("lap").over(by_lap) == F.col("lap") - 1, F.lag("position").over(by_lap)).alias("before"),
+    laps = (
+        _laps_and_stops(spark, root, "position")
+        .withColumn("before", F.max("position").over(by_lap.rangeBetween(-1, -1)))
+        # A stop rules out the step to its lap and the one from it.
+        .withColumn("slowed", F.sum("stop").over(by_lap.rangeBetween(-1, 0)))
+        .where("stop = 0")
     )
-    # A stop rules out the step to its lap and the one from it.
-    slowed = _stops(spark, root).select("raceId", "driverId", F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
-    laps = laps.join(slowed.distinct().withColumn("slowed", F.lit(True)), ["raceId", "driverId", "lap"], "left")
-    fair = F.col("slowed").isNull() & F.col("before").isNotNull() & F.col("position").isNotNull()
+    fair = (F.col("slowed") == 0) & F.col("before").isNotNull() & F.col("position").isNotNull()
     entry = F.struct("driverId", F.when(fair, F.col("before")).alias("before"), F.when(fair, F.col("position")).alias("now"))
     swaps = lambda a, sign: F.size(
         F.filter("field", lambda b: ((a["before"] - b["before"]) * sign > 0) & ((a["now"] - b["now"]) * sign < 0))

@@ -35,3 +35,7 @@ def shuffles_of_laps_with_others(df: DataFrame) -> int:
 
 def test_stints_leave_laps_where_they_lie(spark, data_dir):
     assert shuffles_of_laps_with_others(strategy.race_stint_pace(spark, f"{data_dir}/sf0.001")) == 0
+
+
+def test_overtakes_leave_laps_where_they_lie(spark, data_dir):
+    assert shuffles_of_laps_with_others(strategy.race_overtakes(spark, f"{data_dir}/sf0.001")) == 0
