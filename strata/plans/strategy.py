@@ -144,28 +144,44 @@ def pit_undercut_outcomes(spark: SparkSession, root: str) -> DataFrame:
     The order is read on the lap after the rival's own stop.  An attempt ends there, so a driver who stops again
     before that has made none.
     """
-    places = current(spark, root, "laptimes").where("position IS NOT NULL").select("raceId", "driverId", "lap", "position")
+    laps = current(spark, root, "laptimes").where("position IS NOT NULL").select("raceId", "driverId", "lap", "position")
     stops = _stops(spark, root)
     of_race = stops.groupBy("raceId", "driverId").agg(F.collect_list("lap").alias("stops"))
-    before = places.select("raceId", "driverId", (F.col("lap") + 1).alias("stop_lap"), "position")
-    ahead = before.select("raceId", F.col("driverId").alias("rivalId"), "stop_lap", (F.col("position") + 1).alias("position"))
     rival_stops = of_race.select("raceId", F.col("driverId").alias("rivalId"), F.col("stops").alias("rival_stops"))
+    # A stop looks for who was one place ahead on the lap before.
+    lap_before = Window.partitionBy("raceId", "driverId").orderBy("lap").rangeBetween(-1, -1)
+    stopped = F.col("stop").isNotNull()
+    seen = _beside(laps, stops.withColumn("stop", F.lit(True))).withColumn("held", F.max("position").over(lap_before))
+    seen = seen.where(~stopped | F.col("held").isNotNull()).select(
+        *("raceId", "driverId", "lap", "stop"),
+        F.when(stopped, F.col("lap") - 1).otherwise(F.col("lap")).alias("at"),
+        F.when(stopped, F.col("held") - 1).otherwise(F.col("position")).alias("place"),
+    )
+    there = F.collect_list(F.when(~stopped, F.col("driverId"))).over(Window.partitionBy("raceId", "at", "place"))
     tries = (
-        stops.withColumnRenamed("lap", "stop_lap")
-        .join(before, ["raceId", "driverId", "stop_lap"])
-        .join(ahead, ["raceId", "stop_lap", "position"])
+        seen.withColumn("rivals", there)
+        .where(stopped)
+        .select("raceId", "driverId", F.col("lap").alias("stop_lap"), F.explode("rivals").alias("rivalId"))
         .join(of_race, ["raceId", "driverId"])
         .join(rival_stops, ["raceId", "rivalId"])
         .withColumn("rival_stop_lap", F.array_min(F.filter("rival_stops", lambda lap: lap >= F.col("stop_lap"))))
         .where("rival_stop_lap > stop_lap")
         .where(~F.exists("stops", lambda lap: (lap > F.col("stop_lap")) & (lap <= F.col("rival_stop_lap") + 1)))
-        .select("raceId", "driverId", "stop_lap", "rivalId", "rival_stop_lap", (F.col("rival_stop_lap") + 1).alias("lap"))
     )
-    own = places.withColumnRenamed("position", "own")
-    other = places.select("raceId", F.col("driverId").alias("rivalId"), "lap", F.col("position").alias("other"))
-    return tries.join(own, ["raceId", "driverId", "lap"], "left").join(other, ["raceId", "rivalId", "lap"], "left").select(
-        *("raceId", "driverId", "stop_lap", "rivalId", "rival_stop_lap"),
-        F.when(F.col("own") != F.col("other"), F.col("own") < F.col("other")).alias("succeeded"),
+    # Both drivers of an attempt look up their place on the lap after the rival's stop.
+    attempt = F.struct("raceId", "driverId", "stop_lap", "rivalId", "rival_stop_lap")
+    drivers = F.explode(F.array("driverId", "rivalId"))
+    looking = tries.select(
+        "raceId", (F.col("rival_stop_lap") + 1).alias("lap"), attempt.alias("attempt"), drivers.alias("driverId")
+    )
+    place = lambda driver: F.max(F.when(F.col("driverId") == F.col(f"attempt.{driver}"), F.col("place")))
+    return (
+        _beside(laps, looking)
+        .withColumn("place", F.max("position").over(Window.partitionBy("raceId", "driverId", "lap")))
+        .where("attempt IS NOT NULL")
+        .groupBy("attempt")
+        .agg(place("driverId").alias("own"), place("rivalId").alias("other"))
+        .select("attempt.*", F.when(F.col("own") != F.col("other"), F.col("own") < F.col("other")).alias("succeeded"))
     )
 
 

@@ -39,3 +39,7 @@ def test_stints_leave_laps_where_they_lie(spark, data_dir):
 
 def test_overtakes_leave_laps_where_they_lie(spark, data_dir):
     assert shuffles_of_laps_with_others(strategy.race_overtakes(spark, f"{data_dir}/sf0.001")) == 0
+
+
+def test_undercuts_shuffle_attempts_only(spark, data_dir):
+    assert shuffles_of_laps_with_others(strategy.pit_undercut_outcomes(spark, f"{data_dir}/sf0.001")) == 1
