@@ -43,3 +43,8 @@ def test_overtakes_leave_laps_where_they_lie(spark, data_dir):
 
 def test_undercuts_shuffle_attempts_only(spark, data_dir):
     assert shuffles_of_laps_with_others(strategy.pit_undercut_outcomes(spark, f"{data_dir}/sf0.001")) == 1
+
+
+def test_silver_laps_are_dealt_out_before_they_are_sorted(spark, data_dir):
+    table = plan(silver.silver_table(spark, f"{data_dir}/sf0.001", "laptimes").table)
+    assert table.index("Partial") < table.index(SHUFFLE)
