@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from strata.plans import analytics, forecast, silver, strategy
 
 SHUFFLE = "Exchange hashpartitioning"
+DEALT_BY_DRIVER = re.compile(SHUFFLE + r"\(raceId#\w+, driverId#\w+, \d+\), REPARTITION_BY_COL")
 
 
 def plan(df: DataFrame) -> str:
@@ -47,4 +50,4 @@ def test_undercuts_shuffle_attempts_only(spark, data_dir):
 
 def test_silver_laps_are_dealt_out_before_they_are_sorted(spark, data_dir):
     table = plan(silver.silver_table(spark, f"{data_dir}/sf0.001", "laptimes").table)
-    assert table.index("Partial") < table.index(SHUFFLE)
+    assert DEALT_BY_DRIVER.search(table)
