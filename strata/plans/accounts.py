@@ -12,7 +12,7 @@ from strata.operators.merge import apply_drops, stored
 from strata.operators.quality import ParentRule
 from strata.plans.contracts import CONTRACTS
 from strata.plans.landed import bronze_from_landed, read_landed, with_file_lineage
-from strata.plans.silver import DROP_COLUMNS, parent_tables, result_rules, silver_table
+from strata.plans.silver import DROP_COLUMNS, TOGETHER, parent_tables, result_rules, silver_table
 from strata.session import table_root
 from strata.sinks.tables import overwrite_table
 
@@ -68,8 +68,15 @@ def _account(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Per landing file of ``table`` what became of its rows."""
     raw = read_landed(spark, root, table)
     contract = CONTRACTS[table].columns
-    rows = raw.groupBy("src_file", *contract).agg(F.count(F.lit(1)).alias("n"))
-    files = rows.groupBy("src_file").agg(F.sum("n").alias("delivered"), F.count(F.lit(1)).alias("distinct"))
+    # Rows take their file's number through the shuffle, not its name.
+    names = stored(raw.select("src_file").distinct().withColumn("file", F.monotonically_increasing_id()), "files")
+    names = broadcast_if_small(names)
+    rows = raw.join(names, "src_file").select("file", *contract)
+    if table in TOGETHER:
+        rows = rows.repartition(*TOGETHER[table])
+    rows = rows.groupBy("file", *contract).agg(F.count(F.lit(1)).alias("n"))
+    files = rows.groupBy("file").agg(F.sum("n").alias("delivered"), F.count(F.lit(1)).alias("distinct"))
+    files = files.join(names, "file").drop("file")
     files = with_file_lineage(files, folder_label=table == "constructor").withColumnsRenamed(
         {"_label": "input_file_name", "_date": "date_part"}
     )
