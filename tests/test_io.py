@@ -375,6 +375,28 @@ def test_catching_up_reads_the_folder_unless_later_files_must_wait(spark, workdi
     assert {r["raceId"] for r in read_bronze(spark, f"{workdir}/bronze", "race").collect()} == {4, 11, 18}
 
 
+def test_catching_up_reads_dates_from_file_names_not_from_rows(spark, workdir, monkeypatch):
+    from strata.plans import bronze
+
+    fields = "," * (len(CONTRACTS["laptimes"].columns) - 1)
+    _write(f"{workdir}/land/laps_2026_01_04.txt", f"1{fields}\n2{fields}\n")
+    _write(f"{workdir}/land/laps two+_2026_01_11.txt", f"3{fields}\n")
+    plans = []
+
+    def replace(df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString().splitlines())
+        replace_partition(df, *args, **options)
+
+    monkeypatch.setattr(bronze, "replace_partition", replace)
+    bronze.load_text_drop(spark, "laptimes", f"{workdir}/land", f"{workdir}/bronze", history=True)
+    loaded = bronze.read_bronze(spark, f"{workdir}/bronze", "laptimes").collect()
+    assert {(r["raceId"], r["date_part"].day) for r in loaded} == {(1, 4), (2, 4), (3, 11)}
+    (plan,) = plans
+    parsing = [k for k, line in enumerate(plan) if "regexp_extract" in line]
+    below = [next(line for line in plan[k:] if "Relation" in line) for k in parsing]
+    assert below and all("modificationTime" in relation for relation in below)  # the listing, not the laps
+
+
 def test_stream_keeps_line_breaks_inside_quotes(spark, workdir):
     schema = T.StructType([T.StructField("stop", T.LongType()), T.StructField("note", T.StringType())])
     _write(f"{workdir}/land/pitstop_2026_01_04.csv", 'stop,note\n1,"two\nlines"\n2,one\n')
