@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.current import dealt_out
 from strata.operators.joins import broadcast_if_small
 from strata.plans.analytics import championship_progression, current
 from strata.plans.landed import read_landed
@@ -96,15 +97,15 @@ def _stops(spark: SparkSession, root: str) -> DataFrame:
     return current(spark, root, "pitstop").where("lap IS NOT NULL").select("raceId", "driverId", "lap").distinct()
 
 
-def _beside(laps: DataFrame, rows: DataFrame) -> DataFrame:
+def _beside(spark: SparkSession, root: str, laps: DataFrame, rows: DataFrame) -> DataFrame:
     """Current ``laps`` followed by ``rows``, dealt out by race as the laps are, so that windows see both as they lie."""
-    return laps.unionByName(rows.repartition("raceId"), allowMissingColumns=True)
+    return laps.unionByName(dealt_out(rows, ["raceId"], read_landed(spark, root, "laptimes").count()), allowMissingColumns=True)
 
 
 def _laps_and_stops(spark: SparkSession, root: str, column: str) -> DataFrame:
     """Current laps with ``column`` (``stop`` is 0) and, as rows of their own, the laps of stops (``stop`` is 1)."""
     laps = current(spark, root, "laptimes").select("raceId", "driverId", "lap", column, F.lit(0).alias("stop"))
-    return _beside(laps, _stops(spark, root).withColumn("stop", F.lit(1)))
+    return _beside(spark, root, laps, _stops(spark, root).withColumn("stop", F.lit(1)))
 
 
 def race_overtakes(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +152,7 @@ def pit_undercut_outcomes(spark: SparkSession, root: str) -> DataFrame:
     # A stop looks for who was one place ahead on the lap before.
     lap_before = Window.partitionBy("raceId", "driverId").orderBy("lap").rangeBetween(-1, -1)
     stopped = F.col("stop").isNotNull()
-    seen = _beside(laps, stops.withColumn("stop", F.lit(True))).withColumn("held", F.max("position").over(lap_before))
+    seen = _beside(spark, root, laps, stops.withColumn("stop", F.lit(True))).withColumn("held", F.max("position").over(lap_before))
     seen = seen.where(~stopped | F.col("held").isNotNull()).select(
         *("raceId", "driverId", "lap", "stop"),
         F.when(stopped, F.col("lap") - 1).otherwise(F.col("lap")).alias("at"),
@@ -176,7 +177,7 @@ def pit_undercut_outcomes(spark: SparkSession, root: str) -> DataFrame:
     )
     place = lambda driver: F.max(F.when(F.col("driverId") == F.col(f"attempt.{driver}"), F.col("place")))
     return (
-        _beside(laps, looking)
+        _beside(spark, root, laps, looking)
         .withColumn("place", F.max("position").over(Window.partitionBy("raceId", "driverId", "lap")))
         .where("attempt IS NOT NULL")
         .groupBy("attempt")

@@ -6,7 +6,9 @@ import re
 
 from pyspark.sql import DataFrame
 
+from strata.operators import current
 from strata.plans import analytics, forecast, silver, strategy
+from strata.plans.landed import read_landed
 
 SHUFFLE = "Exchange hashpartitioning"
 DEALT_BY_DRIVER = re.compile(SHUFFLE + r"\(raceId#\w+, driverId#\w+, \d+\), REPARTITION_BY_COL")
@@ -51,3 +53,12 @@ def test_undercuts_shuffle_attempts_only(spark, data_dir):
 def test_silver_laps_are_dealt_out_before_they_are_sorted(spark, data_dir):
     table = plan(silver.silver_table(spark, f"{data_dir}/sf0.001", "laptimes").table)
     assert DEALT_BY_DRIVER.search(table)
+
+
+def test_parts_of_laps_grow_in_number_not_in_size(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(current, "PART_ROWS", 100)
+    root = f"{data_dir}/sf0.001"
+    dealt = f", {-(-read_landed(spark, root, 'laptimes').count() // 100)}), REPARTITION_BY_NUM"
+    assert dealt in plan(strategy.race_gap_chart(spark, root))
+    assert dealt in plan(silver.silver_table(spark, root, "laptimes").table)
+    assert shuffles_of_laps_with_others(strategy.race_overtakes(spark, root)) == 0
