@@ -125,14 +125,16 @@ def remove_shared_lines(
     shared = checkpointed(independent_lines(grouped, min_sites))
     places = found.join(broadcast_if_small(shared), "line", "left_semi").groupBy("row").agg(F.collect_set("place").alias("places"))
     doc = F.col("doc")
-    cleaned = _without(doc[text_col], F.col("places")).alias("cleaned")
+    hit = F.col("places").isNotNull()
+    # Only texts that lose lines are sent to Python.
+    cleaned = _without(F.when(hit, doc[text_col]), F.col("places")).alias("cleaned")
     kept = [c for c in docs.columns if c != "removed_lines"]
     return (
         docs.select(F.struct(*kept).alias("doc"), row.alias("row"))
         .join(places, "row", "left")
-        .select("doc", cleaned)
+        .select("doc", hit.alias("hit"), cleaned)
         .select(
-            *(F.col("cleaned.text").alias(c) if c == text_col else doc[c].alias(c) for c in kept),
+            *(F.when(F.col("hit"), F.col("cleaned.text")).otherwise(doc[c]).alias(c) if c == text_col else doc[c].alias(c) for c in kept),
             F.col("cleaned.removed").alias("removed_lines"),
         )
     )

@@ -195,6 +195,12 @@ def test_corpus_holds_ids_and_decoded_text(spark, docs):
         assert row["piece_ids"] == ids and row["decoded"] == model.decode(ids)
 
 
+def test_only_texts_with_shared_lines_are_sent_to_python(spark):
+    found = remove_shared_lines(spark.createDataFrame([(1, "one\ntwo", "en", "a")], "doc_id long, text string, lang string, source string"))
+    sent = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "ArrowEvalPython" in line]
+    assert sent and all("CASE WHEN isnotnull(places" in line for line in sent)
+
+
 def test_shared_lines(spark):
     texts = [f"{_prose(k, 20)}\n  menu \t\r\n{'short' if k < 9 else _prose(k + 50, 2)}" for k in range(12)] + [None, "", "menu"]
     rows = [(k, t, "en", f"s{k}", "r", "i", 1, 2) for k, t in enumerate(texts)]
