@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from strata.operators import current
+from strata.operators import current, merge
 from strata.plans import analytics, forecast, silver, strategy
 from strata.plans.landed import read_landed
 
@@ -62,3 +62,17 @@ def test_parts_of_laps_grow_in_number_not_in_size(spark, data_dir, monkeypatch):
     assert dealt in plan(strategy.race_gap_chart(spark, root))
     assert dealt in plan(silver.silver_table(spark, root, "laptimes").table)
     assert shuffles_of_laps_with_others(strategy.race_overtakes(spark, root)) == 0
+
+
+def test_keys_that_many_laps_share_are_combined_before_the_shuffle(spark, data_dir, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(merge, "dealt_out", lambda df, *_: dealt.append(df) or df)
+    keys, promotion = silver.inferred_promotion(spark, f"{data_dir}/sf0.001", "laptimes")
+    assert keys == ["raceId", "driverId"] and not dealt
+    assert promotion.drops.where("violations > 0").count()
+
+
+def test_differences_within_a_key(spark):
+    rows = [(1, "a", None), (1, None, "a"), (2, "b", None), (2, "b", None), (3, "ab", "c"), (3, "a", "bc"), (4, "d", "d")]
+    found = merge.key_differences(spark.createDataFrame(rows, "k int, x string, y string"), ["k"], ["k", "x", "y"])
+    assert sorted(map(tuple, found.collect())) == [(1, True), (2, False), (3, True), (4, False)]
