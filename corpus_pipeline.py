@@ -39,9 +39,12 @@ def mixed_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with the SentencePiece ids of their text, and the text that the ids give back."""
+    """Documents with the SentencePiece ids of their text, and the text that the ids give back.
+
+    The ids are written in between, so a task has one Python process at a time and not two.
+    """
     model = queries.tokenizer_file("piece_bpe_32k.model")
-    return pieces.decode(pieces.encode(docs, model), model)
+    return pieces.decode(stored(pieces.encode(docs, model)), model)
 
 
 STAGES = [

@@ -13,6 +13,8 @@ from strata.operators.joins import broadcast_if_small
 from strata.session import ensure_checkpoint_dir, scratch_dir
 
 TILE_ROWS = 2048
+# Links that a task works on at least, if every core has some.
+TASK_LINKS = 100_000
 
 
 def _shared_folder(df: DataFrame) -> None:
@@ -90,26 +92,33 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b``.  Each round points every id's larger
     neighbours, then its smaller ones, at its smallest neighbour, until the links form
-    stars; the number of rounds grows with the logarithm of the longest chain.
+    stars; the number of rounds grows with the logarithm of the longest chain.  The number of
+    tasks goes by the number of links, since few links would cost more as tasks than as rows.
     """
     edges = checkpointed(
         links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     )
     before, n = None, edges.count()
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     while True:
+        tasks = max(cores, -(-n // TASK_LINKS))
+        edges = edges.coalesce(tasks)
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("links"))
         lowest = lowest.select("u", F.least("u", "m").alias("m"), "links")
-        larger = _joined(both.where("v > u"), lowest, n).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        larger = _joined(both.where("v > u"), lowest, n).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = larger.coalesce(tasks).distinct().coalesce(tasks)
         lowest = larger.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("links"))
         smaller = _joined(larger, lowest, n).where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = checkpointed(smaller.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct())
+        stars = smaller.unionByName(lowest.select("u", F.col("m").alias("v")))
+        edges = checkpointed(stars.coalesce(tasks).distinct().coalesce(tasks))
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if now == before:
             break
         before, n = now, now[0]
     ids = edges.select(F.col("u").alias("id"), F.col("v").alias("component_id"))
-    return ids.unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component_id")).distinct())
+    ends = edges.select(F.col("v").alias("id"), F.col("v").alias("component_id")).distinct()
+    return ids.unionByName(ends.coalesce(tasks))
 
 
 def tile_arrays(batch) -> Iterator[tuple[bool, dict[str, np.ndarray]]]:

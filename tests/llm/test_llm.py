@@ -60,6 +60,19 @@ def test_components(spark):
     assert all(found.get(k, k) == root[k] for k in range(341))
 
 
+def test_components_of_few_links_take_few_tasks(spark):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for key, value in zip(before, ("64", "false")):
+            spark.conf.set(key, value)
+        found = connected_components(spark.createDataFrame([(1, 2), (2, 3), (5, 4)], "a long, b long"))
+        assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
+        assert found.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_fingerprint_distance(docs):
     found = {r["doc_id"]: r for r in simhash_duplicates(docs).collect()}
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
@@ -195,6 +208,11 @@ def test_corpus_holds_ids_and_decoded_text(spark, docs):
         assert row["piece_ids"] == ids and row["decoded"] == model.decode(ids)
 
 
+def test_a_task_encodes_or_decodes(spark, docs):
+    plan = corpus_pipeline.encoded(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_only_texts_with_shared_lines_are_sent_to_python(spark):
     found = remove_shared_lines(spark.createDataFrame([(1, "one\ntwo", "en", "a")], "doc_id long, text string, lang string, source string"))
     sent = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "ArrowEvalPython" in line]
