@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from strata.operators import current, merge
+from strata.operators import current, merge, quality
 from strata.plans import analytics, forecast, silver, strategy
 from strata.plans.landed import read_landed
 
@@ -55,6 +55,28 @@ def test_silver_laps_are_dealt_out_before_they_are_sorted(spark, data_dir):
     assert DEALT_BY_DRIVER.search(table)
 
 
+def test_only_disputed_laps_and_broken_sequences_are_dealt_out(spark, monkeypatch):
+    dealt = []
+    for module in (current, quality):
+        monkeypatch.setattr(module, "dealt_out", lambda df, *_: dealt.append(df.count()) or df)
+    # Deliveries made up for the test: race 2 comes twice, race 3 has many laps and race 4 lacks one.
+    laps = [("a", 1, n) for n in (1, 2, 3)] + [("a", 2, 1), ("a", 2, 2), ("b", 2, 1)]
+    laps += [("b", 3, n) for n in range(1, 131)] + [("c", 4, 1), ("c", 4, 3), ("c", 1, 1)]
+    columns = "input_file_name string, raceId bigint, lap int"
+    bronze = spark.createDataFrame(laps, columns).selectExpr(
+        "raceId", "1L AS driverId", "lap", "1 AS position", "'' AS time", "90000 AS milliseconds",
+        "input_file_name", "DATE'2026-01-04' AS date_part", "current_timestamp() AS load_timestamp",
+    )
+    promotion = silver.promote("laptimes", bronze)
+    assert sorted((r["input_file_name"], r["raceId"], r["lap"]) for r in promotion.table.collect()) == sorted(
+        lap for lap in laps if lap[0] != "c" and lap != ("a", 2, 1)
+    )
+    found = {(r["input_file_name"], r["rule"]): r["violations"] for r in promotion.report.collect()}
+    rules = ("sequence", "duplicates", "duration", "position")
+    assert found == {(name, rule): int((name, rule) == ("c", "sequence")) for name in "abc" for rule in rules}
+    assert dealt == [130 + 2, 3]
+
+
 def test_parts_of_laps_grow_in_number_not_in_size(spark, data_dir, monkeypatch):
     monkeypatch.setattr(current, "PART_ROWS", 100)
     root = f"{data_dir}/sf0.001"
