@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -189,6 +190,30 @@ def test_promote_onto_current_is_idempotent(spark):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
 
 
+def test_rows_dealt_out_by_part_of_their_key_are_promoted_alike(spark):
+    # Laps made up for the test: files a and b are sound, with missing keys and times; the others break one rule each.
+    laps = [("a", 1, 1, 1, 90), ("a", 1, 1, 2, None), ("a", 1, 2, 1, 90), ("a", None, 1, 1, 90), ("a", 2, None, 1, 90)]
+    laps += [("b", 1, 1, 1, 80), ("b", 1, 3, None, 80), ("b", 1, 3, 2, 80), ("b", None, 1, 1, 70)]
+    laps += [("c", 1, 1, 1, 80), ("c", 1, 1, 2, 0)]
+    laps += [("d", 2, 1, 1, 80), ("d", 2, 1, 1, 80)]
+    laps += [("e", 3, 1, 1, 80), ("e", 3, 1, 3, 80)]
+    laps += [(None, 4, 1, 1, 80), (None, 4, 1, None, 0), (None, 4, 1, None, 80)]
+    df = spark.createDataFrame(laps, "file string, race int, driver int, lap int, ms int")
+    rules = [
+        SequenceRule("sequence", ("race", "driver"), "lap"),
+        UniqueRule("duplicates", ("race", "driver", "lap")),
+        RowRule("duration", F.col("ms") <= 0),
+    ]
+    keys = ["race", "driver", "lap"]
+    for rows in (df, df.limit(0)):
+        one, other = (promote_drops(rows, keys, rules, ["file"], together=t) for t in ((), ("race", "driver")))
+        for name in ("table", "report", "drops"):
+            found = getattr(other, name)
+            expected = getattr(one, name).select(found.columns)
+            assert Counter(map(tuple, found.collect())) == Counter(map(tuple, expected.collect())), name
+    assert {r["file"] for r in promote_drops(df, keys, rules, ["file"], together=("race", "driver")).table.collect()} == {"a", "b"}
+
+
 def test_latest_rows_prefers_newest_file_then_greatest_row(spark):
     rows = [(1, "x", "t_2026_01_04.csv"), (1, "y", "t_2026_02_01.csv"), (2, "a", "t_2026_01_04.csv"),
             (2, "b", "t_2026_01_04.csv"), (None, "z", "t_2026_03_01.csv")]

@@ -77,6 +77,20 @@ def test_only_disputed_laps_and_broken_sequences_are_dealt_out(spark, monkeypatc
     assert dealt == [130 + 2, 3]
 
 
+def columns_read(df: DataFrame) -> list[str]:
+    """The columns of each table that the plan reads."""
+    return re.findall(r"FileScan parquet \[([^\]]*)\]", plan(df))
+
+
+def test_one_pass_finds_deliveries_of_laps_and_what_single_laps_break(spark, data_dir, monkeypatch):
+    read, write = {}, merge.stored
+    monkeypatch.setattr(merge, "stored", lambda df, name: read.update({name: columns_read(df)}) or write(df, name))
+    silver.silver_table(spark, f"{data_dir}/sf0.001", "laptimes")
+    assert [name for name, tables in read.items() if any("milliseconds" in columns for columns in tables)] == ["parts"]
+    assert len(read["parts"]) == 1
+    assert not any("raceId" in columns or "src_file" in columns for columns in read["numbers"])
+
+
 def test_parts_of_laps_grow_in_number_not_in_size(spark, data_dir, monkeypatch):
     monkeypatch.setattr(current, "PART_ROWS", 100)
     root = f"{data_dir}/sf0.001"
