quality_rule_summary: count single laps only in races that are out of order

Symptom: Every lap went through hash tables and two shuffles to check lap sequences and repeated laps. As laps grow, these no longer fit in memory and spill to disk.
Evidence: Over 63.5 million laps (local[6], 4 GB) 1,828 MB were spilled and 1,157 MB shuffled, in 648 task seconds.
Fix: One aggregate per delivery and race shows where the laps are numbered 1, 2, 3 and so on. Only laps of the other races are dealt out, and one sort checks both rules. Silver laps use the same check.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1177 -> 361 s, shuffle 4.56 -> 0.29 GB, spill 0.58 -> 0.00 GB, read 0.54 -> 0.57 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 6014 -> 1166 s, shuffle 28.75 -> 1.79 GB, spill 3.09 -> 1.06 GB, read 3.25 -> 3.42 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 919 -> 873 MB; with hot keys, at 1 GB of input CPU 1038 -> 748 s, shuffle 4.05 -> 1.38 GB, spill 0.00 -> 1.01 GB, read 0.66 -> 0.82 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 805 -> 873 MB.

@@ -198,6 +198,18 @@ def _unique_counts(df: DataFrame, group: Sequence[str], rule: UniqueRule) -> Dat
     )
 
 
+def breaks_key_rule(group: Sequence[str], rule: UniqueRule | SequenceRule) -> Column:
+    """Whether a row breaks ``rule`` within its group; of the rows that share a key only one does.
+
+    All such rules can use one sort of rows that lie together, so no row is held in a hash table.
+    """
+    if isinstance(rule, UniqueRule):
+        so_far = Window.partitionBy(*group, *rule.keys).rowsBetween(Window.unboundedPreceding, 0)
+        return F.count(F.lit(1)).over(so_far) == 2
+    in_order = Window.partitionBy(*group, *rule.partition).orderBy(F.col(rule.column).asc_nulls_first())
+    return F.row_number().over(in_order) != F.col(rule.column)
+
+
 # Places that :func:`parts_in_order` marks as bits, in two numbers of 64 bits.
 MARKED_PLACES = 128
 
@@ -279,41 +291,39 @@ def rule_counts(
     violation still appear.
 
     Uniqueness and sequence rules count key values before they shuffle them.  Where few rows share a
-    key, ``together`` names columns of all those rules by which the rows are dealt out once for all of them.
+    key, ``together`` names columns of all those rules by which the rows are dealt out and sorted once for all of them.
     ``total`` is the number of rows, for :func:`dealt_out`.  With ``parts``, which :func:`parts_in_order` found for
     these rules, ``df`` need only hold the rows of parts that are not in order: no others break a rule on keys, and
     all else is known.
     """
     group = list(group)
-    keyed = dealt_out(df, together, total) if together else df
     by_row = [i for i, rule in enumerate(rules, start=1) if isinstance(rule, (RowRule, ParentRule))]
+    by_key = [(i, rule) for i, rule in enumerate(rules, start=1) if i not in by_row]
     if parts is None:
         flagged, sums = row_sums(df, rules, max_broadcast_rows)
         row_agg = flagged.groupBy(*group).agg(*sums.values())
     else:
         row_agg = parts.groupBy(*group).agg(*(F.sum(c).alias(c) for c in ("_rows", *(f"_c{i}" for i in by_row))))
-    found = {(0, "rows"): F.col("_rows")}
-    for i, rule in enumerate(rules, start=1):
-        if i in by_row:
-            found[i, rule.name] = F.col(f"_c{i}")
-        elif parts is not None:
-            found[i, rule.name] = F.lit(0).cast("bigint")
-    # Rows made of one aggregate: a union of its columns would read the table once for each.
-    lines = [
-        F.struct(F.lit(name).alias("rule"), F.lit(i).alias("rule_order"), count.alias("violations"))
-        for (i, name), count in found.items()
-    ]
-    counted = [row_agg.select(*group, F.inline(F.array(*lines)))]
-    for i, rule in enumerate(rules, start=1):
-        if isinstance(rule, UniqueRule):
-            counts = _unique_counts(keyed, group, rule)
-        elif isinstance(rule, SequenceRule):
-            counts = _sequence_counts(keyed, group, rule)
-        else:
-            continue
-        counted.append(
-            counts.select(*group, F.lit(rule.name).alias("rule"), F.lit(i).alias("rule_order"), "violations")
-        )
+    found = {0: F.col("_rows"), **{i: F.col(f"_c{i}") for i in by_row}}
+    if parts is not None:
+        found |= {i: F.lit(0).cast("bigint") for i, _ in by_key}
+
+    def lines(counts: DataFrame, found: dict[int, Column]) -> DataFrame:
+        # Rows made of one aggregate: a union of its columns would read the table once for each.
+        names = ["rows", *(rule.name for rule in rules)]
+        made = [F.struct(F.lit(names[i]).alias("rule"), F.lit(i).alias("rule_order"), n.alias("violations")) for i, n in found.items()]
+        return counts.select(*group, F.inline(F.array(*made)))
+
+    counted = [lines(row_agg, found)]
+    if together and by_key:
+        rows = dealt_out(df, together, total)
+        broken = rows.select(*group, *(breaks_key_rule(group, rule).alias(f"_c{i}") for i, rule in by_key))
+        broken = broken.groupBy(*group).agg(*(F.count_if(f"_c{i}").alias(f"_c{i}") for i, _ in by_key))
+        counted.append(lines(broken, {i: F.col(f"_c{i}") for i, _ in by_key}))
+    else:
+        for i, rule in by_key:
+            counts = (_unique_counts if isinstance(rule, UniqueRule) else _sequence_counts)(df, group, rule)
+            counted.append(lines(counts, {i: F.col("violations")}))
     out = reduce(DataFrame.unionByName, counted)
     return out if parts is None else out.groupBy(*group, "rule", "rule_order").agg(F.sum("violations").alias("violations"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import has_edge_space, is_web_url, key_text
 from strata.operators.joins import broadcast_if_small, flag_missing, key_set
+from strata.operators.merge import counts_of_parts, stored
 from strata.operators.quality import (
     coordinates_invalid,
     duplicate_keys as _duplicate_keys,
@@ -22,13 +23,14 @@ from strata.operators.quality import (
     points_invalid,
     position_invalid,
     columns_disagree,
+    parts_in_order,
     rule_counts,
     sequence_violation_rows,
 )
 from strata.plans.analytics import current
 from strata.plans.contracts import CONTRACTS
 from strata.plans.landed import read_landed
-from strata.plans.silver import circuit_rules, laptime_rules, result_rules
+from strata.plans.silver import TOGETHER, circuit_rules, laptime_rules, result_rules
 
 # ----------------------------------------------------------------------------
 # Circuits
@@ -254,14 +256,20 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_rule_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Violation count of each of the thirteen rules for every delivery (zeros included)."""
+    """Violation count of each of the thirteen rules for every delivery (zeros included).
+
+    Only laps of races that are not numbered in order are counted one by one.
+    """
     circuits = read_landed(spark, root, "circuits")
     laps = read_landed(spark, root, "laptimes")
     results = read_landed(spark, root, "results")
     parents = {name: read_landed(spark, root, name) for name in ("race", "drivers", "constructor")}
+    together = TOGETHER["laptimes"]
+    races = stored(parts_in_order(laps, ["src_file"], together, "lap", laptime_rules()), "parts")
+    lap_counts = counts_of_parts(laps, ["src_file"], laptime_rules(), together, races)
     parts = [
         rule_counts(circuits, ["src_file"], circuit_rules()).withColumn("table_name", F.lit("circuits")),
-        rule_counts(laps, ["src_file"], laptime_rules()).withColumn("table_name", F.lit("laptimes")),
+        lap_counts.withColumn("table_name", F.lit("laptimes")),
         rule_counts(results, ["src_file"], result_rules(**parents)).withColumn("table_name", F.lit("results")),
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])

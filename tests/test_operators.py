@@ -195,7 +195,7 @@ def test_rows_dealt_out_by_part_of_their_key_are_promoted_alike(spark):
     laps = [("a", 1, 1, 1, 90), ("a", 1, 1, 2, None), ("a", 1, 2, 1, 90), ("a", None, 1, 1, 90), ("a", 2, None, 1, 90)]
     laps += [("b", 1, 1, 1, 80), ("b", 1, 3, None, 80), ("b", 1, 3, 2, 80), ("b", None, 1, 1, 70)]
     laps += [("c", 1, 1, 1, 80), ("c", 1, 1, 2, 0)]
-    laps += [("d", 2, 1, 1, 80), ("d", 2, 1, 1, 80)]
+    laps += [("d", 2, 1, 1, 80)] * 3 + [("d", 2, 2, None, 80)] * 2
     laps += [("e", 3, 1, 1, 80), ("e", 3, 1, 3, 80)]
     laps += [(None, 4, 1, 1, 80), (None, 4, 1, None, 0), (None, 4, 1, None, 80)]
     df = spark.createDataFrame(laps, "file string, race int, driver int, lap int, ms int")

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame
 
 from strata.operators import current, merge, quality
-from strata.plans import analytics, forecast, silver, strategy
+from strata.plans import analytics, checks, forecast, silver, strategy
 from strata.plans.landed import read_landed
 
 SHUFFLE = "Exchange hashpartitioning"
@@ -91,6 +91,14 @@ def test_one_pass_finds_deliveries_of_laps_and_what_single_laps_break(spark, dat
     assert not any("raceId" in columns or "src_file" in columns for columns in read["numbers"])
 
 
+def test_rule_summary_counts_only_laps_of_races_out_of_order_one_by_one(spark, data_dir, monkeypatch):
+    root, dealt = f"{data_dir}/sf0.001", []
+    assert not re.search(SHUFFLE + r"\([^)]*\blap#", plan(checks.quality_rule_summary(spark, root)))
+    monkeypatch.setattr(quality, "dealt_out", lambda df, *_: dealt.append(df.count()) or df)
+    checks.quality_rule_summary(spark, root)
+    assert len(dealt) == 1 and dealt[0] < read_landed(spark, root, "laptimes").count()
+
+
 def test_parts_of_laps_grow_in_number_not_in_size(spark, data_dir, monkeypatch):
     monkeypatch.setattr(current, "PART_ROWS", 100)
     root = f"{data_dir}/sf0.001"
