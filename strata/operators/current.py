race_overtakes: shuffle places of laps without their times

Symptom: Laps were shuffled and sorted with all their columns, though overtakes are counted from places only.
Evidence: Over 15.9 million laps, 341 MB were shuffled, 314 MB of them laps with their times as text and number.
Fix: Finding the current row of each lap or stop now takes the columns that are wanted. Columns behind these in the table can't change them, since ties are settled column by column, so they are left out.
Effect: at 1 GB of input CPU 1858 -> 1339 s, shuffle 3.41 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.10 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 8302 -> 6853 s, shuffle 20.50 -> 8.58 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 0.61 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -110,20 +110,25 @@ def latest_rows(
     file_column: str | None = "src_file",
     earliest: bool = False,
     together: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Current rows: per key, the row of the file with the latest name date, or with the earliest.
 
     Files are ordered by the date in their name, then by name; without a file
     column only the column-by-column tie rule applies.  The files' numbers in that order
     are compared, so their names travel only where they are asked for.
+
+    ``columns`` names those to return, by default all.  Columns behind the last of them in table order can't change
+    what it returns, since ties are settled column by column, so they are neither shuffled nor sorted.
     """
     total = df.count() if together else 0
+    cols = list(columns or df.columns)
+    tied = df.columns[: max(map(df.columns.index, cols)) + 1]
     if file_column is None:
-        return latest_by(df, keys, [], together=together, total=total)
-    cols = df.columns
+        return latest_by(df, keys, [], tied, earliest, together, total).select(*cols)
     by = [F.col("_file_date"), F.col(file_column)]
     by = [c.asc_nulls_last() if earliest else c.asc_nulls_first() for c in by]
     dated = per_file(df, file_column, by, _file_date=name_date(F.col(file_column)))
     # Rows of one file hold the same name, which settles no tie.
-    ties = [c for c in cols if c != file_column]
+    ties = [c for c in tied if c != file_column]
     return latest_by(dated, keys, [F.col("_nth")], ties, earliest, together, total).select(*cols)

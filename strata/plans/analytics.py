@@ -9,6 +9,8 @@ holding a large share of the data cannot overload a single task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +22,14 @@ from strata.plans.contracts import CONTRACTS
 from strata.plans.landed import read_landed
 
 
-def current(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Current rows of a landed table under its intended key."""
+def current(spark: SparkSession, root: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current rows of a landed table under its intended key, with all columns or those in ``columns``."""
     df = read_landed(spark, root, table)
     key = list(CONTRACTS[table].key)
     if table == "qualifying":
-        return latest_rows(df, key, file_column=None)
+        return latest_rows(df, key, file_column=None, columns=columns)
     # Races have few laps each, and what follows mostly looks at one race at a time.
-    return latest_rows(df, key, together=["raceId"] if table == "laptimes" else ())
+    return latest_rows(df, key, together=["raceId"] if table == "laptimes" else (), columns=columns)
 
 
 def latest_row_per_key(spark: SparkSession, root: str) -> DataFrame:

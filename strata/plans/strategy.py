@@ -94,7 +94,7 @@ def teammate_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def _stops(spark: SparkSession, root: str) -> DataFrame:
     """The laps on which each driver stopped, once each."""
-    return current(spark, root, "pitstop").where("lap IS NOT NULL").select("raceId", "driverId", "lap").distinct()
+    return current(spark, root, "pitstop", ["raceId", "driverId", "lap"]).where("lap IS NOT NULL").distinct()
 
 
 def _beside(spark: SparkSession, root: str, laps: DataFrame, rows: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def _beside(spark: SparkSession, root: str, laps: DataFrame, rows: DataFrame) ->
 
 def _laps_and_stops(spark: SparkSession, root: str, column: str) -> DataFrame:
     """Current laps with ``column`` (``stop`` is 0) and, as rows of their own, the laps of stops (``stop`` is 1)."""
-    laps = current(spark, root, "laptimes").select("raceId", "driverId", "lap", column, F.lit(0).alias("stop"))
+    laps = current(spark, root, "laptimes", ["raceId", "driverId", "lap", column]).withColumn("stop", F.lit(0))
     return _beside(spark, root, laps, _stops(spark, root).withColumn("stop", F.lit(1)))
 
 

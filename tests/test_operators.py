@@ -222,6 +222,19 @@ def test_latest_rows_prefers_newest_file_then_greatest_row(spark):
     assert got == [(1, "y"), (2, "b")]
 
 
+def test_latest_rows_are_alike_with_some_columns(spark):
+    old, new = "t_2026_01_04.csv", "t_2026_02_01.csv"
+    rows = [(1, 5, "a", 1, old), (1, 2, "z", 1, new), (1, 2, None, 9, new), (1, None, "z", 9, new)]
+    rows += [(2, None, "a", 1, old), (2, None, "b", None, old), (2, None, "b", None, old), (None, 7, "c", 1, new)]
+    df = spark.createDataFrame(rows, "k int, a int, b string, c int, src_file string")
+    for file_column in ("src_file", None):
+        for columns in (["k", "a"], ["b", "k"], ["a", "c"], ["src_file", "a"]):
+            found = latest_rows(df, ["k"], file_column, columns=columns)
+            expected = latest_rows(df, ["k"], file_column).select(columns)
+            assert found.columns == columns
+            assert Counter(map(tuple, found.collect())) == Counter(map(tuple, expected.collect())), (file_column, columns)
+
+
 def test_infer_merge_keys_for_the_nine_tables():
     cols = {name: [*c.columns, *LINEAGE] for name, c in CONTRACTS.items()}
     assert infer_merge_keys(cols["race"], PREFIX_KEYS) == ["raceId", "circuitId"]

@@ -18,6 +18,11 @@ def plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def columns_read(df: DataFrame) -> list[str]:
+    """The columns of each table that the plan reads."""
+    return re.findall(r"FileScan parquet \[([^\]]*)\]", plan(df))
+
+
 def test_podium_forecast_is_made_of_plain_columns(spark, data_dir):
     # Functions of the model may hold what a session can't send to its tasks, once it has used a catalogue.
     assert "UDF" not in plan(forecast.podium_forecast(spark, f"{data_dir}/sf0.001"))
@@ -46,6 +51,12 @@ def test_overtakes_leave_laps_where_they_lie(spark, data_dir):
     assert shuffles_of_laps_with_others(strategy.race_overtakes(spark, f"{data_dir}/sf0.001")) == 0
 
 
+def test_overtakes_shuffle_places_without_times(spark, data_dir):
+    read = columns_read(strategy.race_overtakes(spark, f"{data_dir}/sf0.001"))
+    assert any("position" in columns for columns in read)
+    assert not any("time" in columns or "milliseconds" in columns for columns in read)
+
+
 def test_undercuts_shuffle_attempts_only(spark, data_dir):
     assert shuffles_of_laps_with_others(strategy.pit_undercut_outcomes(spark, f"{data_dir}/sf0.001")) == 1
 
@@ -77,11 +88,6 @@ def test_only_disputed_laps_and_broken_sequences_are_dealt_out(spark, monkeypatc
     assert dealt == [130 + 2, 3]
 
 
-def columns_read(df: DataFrame) -> list[str]:
-    """The columns of each table that the plan reads."""
-    return re.findall(r"FileScan parquet \[([^\]]*)\]", plan(df))
-
-
 def test_one_pass_finds_deliveries_of_laps_and_what_single_laps_break(spark, data_dir, monkeypatch):
     read, write = {}, merge.stored
     monkeypatch.setattr(merge, "stored", lambda df, name: read.update({name: columns_read(df)}) or write(df, name))
